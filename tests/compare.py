@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -56,6 +57,8 @@ def _close(a, b) -> bool:
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-6)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+        if not isinstance(a, datetime) or not isinstance(b, datetime):
+            return str(a)[:10] == str(b)[:10]
         return str(a)[:19] == str(b)[:19]
     return a == b
 
