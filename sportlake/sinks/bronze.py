@@ -19,6 +19,7 @@ Rerunning the write repairs it.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -28,6 +29,9 @@ from pyspark.sql import functions as F
 # Files larger than this many rows are split; bounds file size at scale.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Ingests of one refresh run concurrently; namespace creation is serialised.
+_NAMESPACE_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -51,11 +55,12 @@ class Lake:
     def create_namespace(self, namespace: str) -> str:
         """Create the namespace folder if absent (an empty marker table)."""
         marker = f"{self.root}/{namespace}/_namespace"
-        if not self._readable(marker):
-            self.spark.range(0).write.mode("ignore").parquet(marker)
+        with _NAMESPACE_LOCK:
+            if not self.readable(marker):
+                self.spark.range(0).write.mode("ignore").parquet(marker)
         return f"{self.root}/{namespace}"
 
-    def _readable(self, path: str) -> bool:
+    def readable(self, path: str) -> bool:
         try:
             self.spark.read.parquet(path).schema
             return True
@@ -63,7 +68,7 @@ class Lake:
             return False
 
     def exists(self, namespace: str, table: str) -> bool:
-        return self._readable(self.path(namespace, table))
+        return self.readable(self.path(namespace, table))
 
     def read(self, namespace: str, table: str) -> DataFrame:
         """Scan a bronze table; a missing table raises ``AnalysisException``."""

@@ -41,7 +41,7 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(landed_path(root, name))
 
 
-def _as_date(d: date | str) -> date:
+def as_date(d: date | str) -> date:
     return d if isinstance(d, date) else date.fromisoformat(str(d))
 
 
@@ -50,7 +50,7 @@ def source_pitch_range(pitches: DataFrame, start_dt: date | str, end_dt: date |
 
     Both ends are included; unreadable dates never qualify.
     """
-    start, end = _as_date(start_dt), _as_date(end_dt)
+    start, end = as_date(start_dt), as_date(end_dt)
     d = parse_ymd("game_date")
     return pitches.where(d.between(F.lit(start), F.lit(end)))
 
