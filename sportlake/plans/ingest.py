@@ -173,3 +173,27 @@ def backfill_statcast(pitches: DataFrame, lake: Lake, start_dt: date | str, end_
 def read_backfill(lake: Lake, namespace: str = MLB_NAMESPACE, table: str = "statcast") -> DataFrame:
     """The backfilled table without its week partition column."""
     return lake.read(namespace, table).drop("load_week")
+
+
+# ------------------------------------------------- expected-stats downloads
+
+SOURCE_EXPECTED = "baseball_savant.leaderboard.{role}"
+
+
+def ingest_expected_stats(leaderboard_csv: DataFrame, lake: Lake, role: str, season: int,
+                          as_of: datetime | str | None = None, namespace: str = MLB_NAMESPACE,
+                          table: str | None = None) -> tuple[WriteResult, WriteResult]:
+    """Land one season's leaderboard for a role; rejected lines go to a quarantine table.
+
+    Returns the results of the bronze write and of the quarantine write.
+    """
+    from sportlake.sources.leaderboard import split_leaderboard
+
+    table = table or f"expected_stats_{role}"
+    lines = leaderboard_csv.where(F.col("season") == F.lit(int(season)))
+    accepted, rejected = split_leaderboard(lines, role)
+    stamped = stamp_lineage(accepted, SOURCE_EXPECTED.format(role=role), F.col("season"), as_of)
+    written = lake.write(stamped, namespace, table)
+    quarantined = lake.write(rejected.withColumn("season", F.lit(int(season))), namespace,
+                             f"{table}_rejected")
+    return written, quarantined
