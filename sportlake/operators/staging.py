@@ -224,3 +224,33 @@ def stage_plays(plays: DataFrame, league_games: DataFrame) -> DataFrame:
         "game_id", "play_id", "posteam", "defteam", "qtr", "down", "ydstogo", "yardline_100",
         "play_type", "yards_gained", "touchdown", "passer_player_id", "rusher_player_id",
         "receiver_player_id", "epa", "wp", "desc", "season")
+
+
+QUARANTINE_SPEED_RANGE = (30.0, 110.0)
+
+
+def quarantine_pitches(pitches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw pitch rows into ``(clean, quarantined)``.
+
+    Rules in order, the first failure giving the reason: ``bad_game_date``
+    (not a valid trimmed yyyy-mm-dd date), ``bad_release_speed`` (NaN or
+    outside 30-110 mph; null passes), then ``duplicate`` for every copy but
+    one of a row repeated exactly.  Copies are counted with a grouped
+    aggregation, which combines repeats on the map side, so a row repeated
+    millions of times never gathers in one task; the extra copies are
+    generated again from the count.  Clean plus quarantined is every input
+    row.
+    """
+    lo, hi = QUARANTINE_SPEED_RANGE
+    speed = F.col("release_speed")
+    reason = (F.when(parse_ymd("game_date").isNull(), "bad_game_date")
+               .when(F.isnan(speed) | (speed < lo) | (speed > hi), "bad_release_speed"))
+    cols = pitches.columns
+    tagged = pitches.withColumn("reason", reason)
+    bad = tagged.where(F.col("reason").isNotNull())
+    copies = tagged.where(F.col("reason").isNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    clean = copies.select(*cols)
+    dupes = (copies.where(F.col("_n") > 1)
+             .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))))
+             .select(*cols, F.lit("duplicate").alias("reason")))
+    return clean, bad.unionByName(dupes)

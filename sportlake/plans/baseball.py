@@ -147,3 +147,15 @@ def approx_release_speed_quantiles(spark: SparkSession, landing_dir: str) -> Dat
 def approx_distinct_batters(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Approximate distinct batters faced per pitcher and season."""
     return pitching.approx_distinct_batters(_dedup(spark, landing_dir))
+
+
+def quarantine_bad_pitches(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Quarantined pitch rows with their reason; clean rows go to the staging table."""
+    from sportlake.plans.pipelines import run_stores
+
+    lake, _ = run_stores(spark, "quarantine_bad_pitches")
+    clean, quarantined = staging.quarantine_pitches(Landing(spark, landing_dir).pitches)
+    lake.create_namespace("staging")
+    clean.write.mode("overwrite").parquet(lake.path("staging", "pitches_clean"))
+    quarantined.write.mode("overwrite").parquet(lake.path("staging", "pitches_quarantine"))
+    return spark.read.parquet(lake.path("staging", "pitches_quarantine"))

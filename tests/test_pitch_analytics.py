@@ -57,3 +57,19 @@ def test_distinct_batters_within_five_percent(spark, request, landing):
     assert len(got) == len(exact)
     for (pitcher, season), n in exact.items():
         assert abs(got[(pitcher, int(season))] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("landing", ["sf01", "odd"])
+def test_quarantine_matches_reference_sql(spark, request, landing):
+    root = request.getfixturevalue(landing)
+    assert_same(baseball.quarantine_bad_pitches(spark, root), reference_sql("quarantine_bad_pitches"), root)
+
+
+def test_quarantine_keeps_every_row(spark, odd):
+    from sportlake.operators.staging import quarantine_pitches
+    from sportlake.plans.landing import Landing
+
+    pitches = Landing(spark, odd).pitches
+    clean, bad = quarantine_pitches(pitches)
+    assert clean.count() + bad.count() == pitches.count()
+    assert clean.count() == clean.distinct().count()
