@@ -162,3 +162,35 @@ def refresh_nba(spark: SparkSession, landing_dir: str) -> DataFrame:
 def refresh_nhl(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Hockey refresh of the latest season."""
     return _refresh_league(spark, landing_dir, "nhl")
+
+
+def fetch_api_extracts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Fetch every season of batting and pitching lines and every team's season schedule.
+
+    One request per season, or per season and team, each run as its own task
+    of the request data source.  The landed extracts serve as the archive the
+    requests are answered from.  Returns the rows fetched per request.
+    """
+    from sportlake.sources.fetch import fetch_requests
+
+    land = Landing(spark, landing_dir)
+    seasons = sorted(r[0] for r in land.batting_lines.select("season")
+                     .union(land.team_games.select("season")).distinct().collect())
+    teams = mlb_team_codes(land.franchises)
+    fetcher = "sportlake.sources.fetch:archive_fetch"
+    report = []
+    for dataset, table, per_team in (("batting_lines", land.batting_lines, False),
+                                     ("pitching_lines", land.pitching_lines, False),
+                                     ("team_games", land.team_games, True)):
+        requests = [{"dataset": dataset, "season": s, **({"team": t} if per_team else {})}
+                    for s in seasons for t in (teams if per_team else [None])]
+        fetched = fetch_requests(spark, table.schema, fetcher, requests, archive=landing_dir)
+        keys = ["season", "team"] if per_team else ["season"]
+        counts = fetched.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+        if not per_team:
+            counts = counts.withColumn("team", F.lit(None).cast("string"))
+        report.append(counts.select(F.lit(dataset).alias("dataset"), "season", "team", "rows"))
+    out = report[0]
+    for part in report[1:]:
+        out = out.unionByName(part)
+    return out

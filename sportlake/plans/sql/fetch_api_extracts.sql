@@ -1,0 +1,7 @@
+SELECT 'batting_lines' AS dataset, season, CAST(NULL AS VARCHAR) AS team, count(*) AS rows
+FROM batting_lines GROUP BY season
+UNION ALL
+SELECT 'pitching_lines', season, NULL, count(*) FROM pitching_lines GROUP BY season
+UNION ALL
+SELECT 'team_games', season, team, count(*) FROM team_games
+WHERE team IN (SELECT abbreviation FROM franchises WHERE sport = 'mlb') GROUP BY season, team
