@@ -248,7 +248,9 @@ def quarantine_pitches(pitches: DataFrame) -> tuple[DataFrame, DataFrame]:
     cols = pitches.columns
     tagged = pitches.withColumn("reason", reason)
     bad = tagged.where(F.col("reason").isNotNull())
-    copies = tagged.where(F.col("reason").isNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Used twice (clean rows and extra copies): kept after the first use.
+    copies = (tagged.where(F.col("reason").isNull()).groupBy(*cols)
+              .agg(F.count(F.lit(1)).alias("_n")).persist())
     clean = copies.select(*cols)
     dupes = (copies.where(F.col("_n") > 1)
              .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))))

@@ -10,6 +10,7 @@ whole table; per-season mode replaces only the seasons written.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -96,13 +97,21 @@ def land_whole_domain(pitches: DataFrame, batting_lines: DataFrame, pitching_lin
     Pitches take their season from ``game_date`` (null when unreadable); the
     season lines and schedules keep the season they were landed with.
     """
-    return {
-        "statcast": ingest_dataset(pitches, lake, namespace, "statcast", SOURCE_STATCAST,
-                                   season_from="game_date", as_of=as_of),
-        "batting": ingest_dataset(batting_lines, lake, namespace, "batting", SOURCE_BATTING, as_of=as_of),
-        "pitching": ingest_dataset(pitching_lines, lake, namespace, "pitching", SOURCE_PITCHING, as_of=as_of),
-        "schedules": ingest_dataset(team_games, lake, namespace, "schedules", SOURCE_SCHEDULES, as_of=as_of),
+    jobs = {
+        "statcast": lambda: ingest_dataset(pitches, lake, namespace, "statcast", SOURCE_STATCAST,
+                                           season_from="game_date", as_of=as_of),
+        "batting": lambda: ingest_dataset(batting_lines, lake, namespace, "batting", SOURCE_BATTING,
+                                          as_of=as_of),
+        "pitching": lambda: ingest_dataset(pitching_lines, lake, namespace, "pitching", SOURCE_PITCHING,
+                                           as_of=as_of),
+        "schedules": lambda: ingest_dataset(team_games, lake, namespace, "schedules", SOURCE_SCHEDULES,
+                                            as_of=as_of),
     }
+    # The four loads are independent Spark jobs; they run concurrently.
+    lake.create_namespace(namespace)
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 # ------------------------------------------------------------ week backfill

@@ -52,7 +52,13 @@ def source_pitch_range(pitches: DataFrame, start_dt: date | str, end_dt: date |
     """
     start, end = as_date(start_dt), as_date(end_dt)
     d = parse_ymd("game_date")
-    return pitches.where(d.between(F.lit(start), F.lit(end)))
+    # A plain string range that Parquet can check against row-group statistics.
+    # It is a superset of the exact filter: a value whose trimmed text is a
+    # date in the range either starts with that date, so it sorts between the
+    # two bounds, or starts with a space, which sorts below "0".
+    raw = F.col("game_date")
+    coarse = raw.between(start.isoformat(), end.isoformat() + "\uffff") | (raw < "0")
+    return pitches.where(coarse & d.between(F.lit(start), F.lit(end)))
 
 
 def source_season(lines: DataFrame, season: int) -> DataFrame:
