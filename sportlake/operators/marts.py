@@ -179,15 +179,18 @@ def fct_daily_schedule(stg_schedules: DataFrame, stg_league_games: DataFrame) ->
 
 # ------------------------------------------------------------ other leagues
 
-def fct_nfl_team_season(stg_league_games: DataFrame) -> DataFrame:
-    """Football team records per season from completed games, home and away."""
-    g = stg_league_games.where((F.col("sport") == "nfl") & F.col("home_score").isNotNull()
+def _team_sides(stg_league_games: DataFrame, sport: str) -> DataFrame:
+    """Each completed game once for its home team and once for its away team."""
+    g = stg_league_games.where((F.col("sport") == sport) & F.col("home_score").isNotNull()
                                & F.col("away_score").isNotNull())
-    sides = g.select("season", F.inline(F.array(
+    return g.select("season", "overtime", F.inline(F.array(
         F.struct(F.col("home_team").alias("team"), F.col("home_score").alias("pf"),
                  F.col("away_score").alias("pa")),
         F.struct(F.col("away_team").alias("team"), F.col("away_score").alias("pf"),
                  F.col("home_score").alias("pa")))))
+
+
+def _team_record(sides: DataFrame, *extra: Column) -> DataFrame:
     return sides.groupBy("team", "season").agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("pf") > F.col("pa")).alias("wins"),
@@ -195,7 +198,28 @@ def fct_nfl_team_season(stg_league_games: DataFrame) -> DataFrame:
         F.count_if(F.col("pf") == F.col("pa")).alias("ties"),
         F.sum("pf").cast("bigint").alias("points_for"),
         F.sum("pa").cast("bigint").alias("points_against"),
-    ).select("team", "season", "games", "wins", "losses", "ties", "points_for", "points_against")
+        *extra)
+
+
+def fct_nfl_team_season(stg_league_games: DataFrame) -> DataFrame:
+    """Football team records per season from completed games, home and away."""
+    return _team_record(_team_sides(stg_league_games, "nfl")).select(
+        "team", "season", "games", "wins", "losses", "ties", "points_for", "points_against")
+
+
+def fct_nba_team_season(stg_league_games: DataFrame) -> DataFrame:
+    """Basketball team records per season from completed games."""
+    return _team_record(_team_sides(stg_league_games, "nba")).select(
+        "team", "season", "games", "wins", "losses", "points_for", "points_against")
+
+
+def fct_nhl_team_season(stg_league_games: DataFrame) -> DataFrame:
+    """Hockey team records per season; losses after overtime are counted apart."""
+    ot_loss = F.count_if((F.col("pf") < F.col("pa")) & (F.col("overtime") == 1)).alias("ot_losses")
+    rec = _team_record(_team_sides(stg_league_games, "nhl"), ot_loss)
+    return rec.select("team", "season", "games", "wins",
+                      (F.col("losses") - F.col("ot_losses")).alias("regulation_losses"), "ot_losses",
+                      "points_for", "points_against")
 
 
 def fct_nfl_player_weekly(stg_player_games: DataFrame, stg_rosters: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sportlake.functions.events import pa_flags
 from sportlake.functions.parse import parse_ymd
+from sportlake.operators.joins import bounded_broadcast
 from sportlake.operators.marts import ratio
 
 _OUTCOMES = ("pa", "ab", "hits", "home_runs", "strikeouts", "walks")
@@ -58,11 +59,13 @@ def pitcher_game_logs(dedup: DataFrame) -> DataFrame:
         F.sum(flags["strikeouts"]).cast("bigint").alias("strikeouts"),
         F.sum(flags["walks"]).cast("bigint").alias("walks"),
         F.sum(flags["hits"]).cast("bigint").alias("hits"),
-        F.sum(flags["home_runs"]).cast("bigint").alias("home_runs"))
-    game_dates = dedup.groupBy("game_pk").agg(F.max(parse_ymd("game_date")).alias("game_date"))
-    return logs.join(game_dates, "game_pk", "left").select(
-        "pitcher", "game_pk", "game_date", "pitches", "batters_faced", "strikeouts", "walks",
-        "hits", "home_runs")
+        F.sum(flags["home_runs"]).cast("bigint").alias("home_runs"),
+        F.max(parse_ymd("game_date")).alias("_date"))
+    # The game's date over all its pitches: a window over the few pitcher
+    # rows of each game, so the pitches are read and deduplicated once.
+    game_date = F.max("_date").over(Window.partitionBy("game_pk"))
+    return logs.select("pitcher", "game_pk", game_date.alias("game_date"), "pitches", "batters_faced",
+                       "strikeouts", "walks", "hits", "home_runs")
 
 
 def plate_appearances(dedup: DataFrame) -> DataFrame:
@@ -109,8 +112,6 @@ def pitches_with_names(dedup: DataFrame, dim_players: DataFrame, franchises: Dat
     The franchise list is a small reference table and is broadcast after a
     size check.
     """
-    from sportlake.operators.joins import bounded_broadcast
-
     names = dim_players.select("player_id", "player_name")
     pitcher_names = names.select(F.col("player_id").alias("pitcher"),
                                  F.col("player_name").alias("pitcher_name"))
@@ -148,3 +149,28 @@ def approx_distinct_batters(dedup: DataFrame, rsd: float = 0.01) -> DataFrame:
     p = _with_season(dedup)
     return p.groupBy("pitcher", "season").agg(
         F.approx_count_distinct("batter", rsd).cast("double").alias("batters_estimate"))
+
+
+def batting_splits_by_hand(dedup: DataFrame) -> DataFrame:
+    """Season batting per batter split by the pitcher's throwing hand."""
+    p = _with_season(dedup)
+    agg = p.groupBy("batter", "season", F.col("p_throws").alias("pitcher_hand")).agg(*_outcome_sums())
+    return agg.select("batter", "season", "pitcher_hand", "pa", "ab", "hits", "home_runs", "strikeouts",
+                      "walks", ratio(F.col("hits"), F.col("ab")).alias("avg"))
+
+
+def pitcher_workload(game_logs: DataFrame) -> DataFrame:
+    """Pitches thrown by each pitcher in the 7 and 30 days up to each dated game.
+
+    The window runs over one pitcher's game lines (at most a few hundred per
+    season), never over pitches, so a pitcher who throws a large share of all
+    pitches still has a small window partition.
+    """
+    dated = game_logs.where(F.col("game_date").isNotNull()).withColumn(
+        "_day", F.unix_date("game_date"))
+    by_day = Window.partitionBy("pitcher").orderBy("_day")
+    return dated.select(
+        "pitcher", "game_pk", "game_date", "pitches",
+        F.sum("pitches").over(by_day.rangeBetween(-6, 0)).alias("pitches_7d"),
+        F.sum("pitches").over(by_day.rangeBetween(-29, 0)).alias("pitches_30d"),
+        F.count(F.lit(1)).over(by_day.rangeBetween(-29, 0)).alias("games_30d"))

@@ -159,3 +159,13 @@ def quarantine_bad_pitches(spark: SparkSession, landing_dir: str) -> DataFrame:
     clean.write.mode("overwrite").parquet(lake.path("staging", "pitches_clean"))
     quarantined.write.mode("overwrite").parquet(lake.path("staging", "pitches_quarantine"))
     return spark.read.parquet(lake.path("staging", "pitches_quarantine"))
+
+
+def batting_splits_by_hand(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Season batting from pitch tracking split by pitcher hand."""
+    return pitching.batting_splits_by_hand(_dedup(spark, landing_dir))
+
+
+def pitcher_workload(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rolling 7- and 30-day pitch counts per pitcher at each dated game."""
+    return pitching.pitcher_workload(pitching.pitcher_game_logs(_dedup(spark, landing_dir)))

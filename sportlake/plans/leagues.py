@@ -68,3 +68,13 @@ def dim_nhl_players(spark: SparkSession, landing_dir: str) -> DataFrame:
     land = Landing(spark, landing_dir)
     return marts.dim_league_players(staging.stage_player_games(land.player_games),
                                     staging.stage_league_games(land.league_games), "nhl")
+
+
+def fct_nba_team_season(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Basketball team season records."""
+    return marts.fct_nba_team_season(staging.stage_league_games(Landing(spark, landing_dir).league_games))
+
+
+def fct_nhl_team_season(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Hockey team season records with overtime losses apart."""
+    return marts.fct_nhl_team_season(staging.stage_league_games(Landing(spark, landing_dir).league_games))
