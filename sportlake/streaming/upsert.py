@@ -7,6 +7,14 @@ result is materialized through a reliable checkpoint (cutting the plan's read
 of the table) before it replaces those partitions.  Keys are compared with
 null-safe equality.  Replaying a batch gives the same table, so a stream that
 restarts from its checkpoint after a failure neither loses nor doubles rows.
+
+Touched partitions are those of the batch rows plus those currently holding
+one of the batch's keys (a key whose partition value changed between
+landings).  Finding the latter reads only the key and partition columns, and
+``prune_column`` (a column whose batch range bounds where its keys can be,
+such as a game id) lets Parquet skip row groups outside the batch's range.
+With a table format that supports ``MERGE INTO``, the same batches would be
+merged in place instead.
 """
 
 from __future__ import annotations
@@ -29,32 +37,41 @@ def _current(batch: DataFrame, path: str) -> DataFrame | None:
         return None
 
 
+def _partition_filter(parts: Sequence[str], touched: list[tuple]) -> Column:
+    """True for rows of the touched partitions (null partition values included)."""
+    cond = F.lit(False)
+    for values in touched:
+        one = F.lit(True)
+        for name, value in zip(parts, values):
+            one = one & F.col(name).eqNullSafe(F.lit(value))
+        cond = cond | one
+    return cond
+
+
 def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[Column],
-                  partition_by: str | None = None) -> None:
+                  partition_by: Sequence[str] = (), prune_column: str | None = None) -> None:
     """Merge ``batch`` into the table at ``path``; per key the row first under ``order`` wins."""
-    newest = latest_per_key(batch, list(keys), list(order))
+    keys, parts = list(keys), list(partition_by)
+    newest = latest_per_key(batch, keys, list(order))
     current = _current(batch, path)
-    writer_cols = batch.columns
+    cols = batch.columns
     if current is None:
         merged = newest
-    elif partition_by is None:
-        merged = latest_per_key(current.select(*writer_cols).unionByName(newest), list(keys), list(order))
+    elif not parts:
+        merged = latest_per_key(current.select(*cols).unionByName(newest), keys, list(order))
     else:
-        # Partitions to rewrite: those of the batch rows, and those currently
-        # holding any batch key (a key whose partition value changed).
-        batch_keys = newest.select(*keys).distinct()
-        holding = current.select(*keys, partition_by).join(batch_keys, list(keys), "left_semi")
-        # One value per touched partition: bounded by the partition count.
-        touched = [r[0] for r in newest.select(partition_by).union(holding.select(partition_by))
+        candidates = current.select(*keys, *parts)
+        if prune_column is not None:
+            lo, hi = newest.agg(F.min(prune_column), F.max(prune_column)).first()
+            candidates = candidates.where(F.col(prune_column).between(lo, hi))
+        holding = candidates.join(newest.select(*keys).distinct(), keys, "left_semi")
+        # One row per touched partition: bounded by the partitions a batch reaches.
+        touched = [tuple(r) for r in newest.select(*parts).union(holding.select(*parts))
                    .distinct().collect()]
-        values = [v for v in touched if v is not None]
-        keep = F.col(partition_by).isin(values)
-        if len(values) < len(touched):
-            keep = keep | F.col(partition_by).isNull()
-        merged = latest_per_key(current.where(keep).select(*writer_cols).unionByName(newest),
-                                list(keys), list(order))
+        kept = current.where(_partition_filter(parts, touched)).select(*cols)
+        merged = latest_per_key(kept.unionByName(newest), keys, list(order))
     materialized = merged.checkpoint()
     writer = materialized.write.mode("overwrite")
-    if partition_by is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    if parts:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
     writer.parquet(path)
