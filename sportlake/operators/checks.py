@@ -206,7 +206,7 @@ def check_freshness(spark: SparkSession, sources: Mapping[str, tuple[DataFrame,
     return out.select("source", "newest", "age_hours", status.alias("status"))
 
 
-def column_tests(df: DataFrame, not_null: Iterable[str], unique: Iterable[str]) -> Column | int:
+def column_tests(df: DataFrame, not_null: Iterable[str], unique: Iterable[str]) -> int:
     """Number of failing tests: one per not-null column with nulls, one if the key repeats."""
     nn = list(not_null)
     key = list(unique)
