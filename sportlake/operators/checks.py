@@ -208,12 +208,27 @@ def check_freshness(spark: SparkSession, sources: Mapping[str, tuple[DataFrame,
 
 def column_tests(df: DataFrame, not_null: Iterable[str], unique: Iterable[str]) -> int:
     """Number of failing tests: one per not-null column with nulls, one if the key repeats."""
-    nn = list(not_null)
-    key = list(unique)
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in nn],
-                 F.count(F.lit(1)).alias("_rows")).first()
-    failed = sum(1 for c in nn if row[f"n_{c}"] > 0)
-    if key:
-        dupes = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).count()
-        failed += 1 if dupes else 0
-    return failed
+    return model_tests(df, not_null, unique)[1]
+
+
+def model_tests(df: DataFrame, not_null: Iterable[str], unique: Iterable[str]) -> tuple[int, int]:
+    """``(rows, failing tests)`` of a model, from one aggregation over its key.
+
+    Rows are grouped by the key once; the group sizes give the row count and
+    whether the key repeats, and the not-null tests ride on the same pass.
+    """
+    nn, key = list(not_null), list(unique)
+    if not key:
+        row = df.agg(F.count(F.lit(1)).alias("_rows"),
+                     *[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in nn]).first()
+        return int(row["_rows"]), sum(1 for c in nn if row[f"n_{c}"] > 0)
+    groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    row = groups.agg(F.sum("_n").alias("_rows"), F.max("_n").alias("_most"),
+                     *[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in nn if c in key]).first()
+    failed = sum(1 for c in nn if c in key and row[f"n_{c}"] > 0)
+    others = [c for c in nn if c not in key]
+    if others:
+        extra = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in others]).first()
+        failed += sum(1 for c in others if extra[f"n_{c}"] > 0)
+    failed += 1 if (row["_most"] or 0) > 1 else 0
+    return int(row["_rows"] or 0), failed

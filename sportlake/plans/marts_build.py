@@ -53,8 +53,8 @@ class ModelBuild:
         """Run the column tests after all models are built; return the report."""
         rows = []
         for name, kind, df, key in self.report:
-            failed = checks.column_tests(df, key, key) if key else 0
-            rows.append((name, kind, df.count(), int(failed)))
+            count, failed = checks.model_tests(df, key, key)
+            rows.append((name, kind, count, int(failed)))
         return self.spark.createDataFrame(rows, "model string, kind string, rows bigint, tests_failed int")
 
 

@@ -8,6 +8,7 @@ output is reproducible; the library functions they call take any clock.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,12 +115,19 @@ def publish_table(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _land_refresh_inputs(land: Landing, lake: Lake) -> None:
-    start, end = pitch_date_span(land.pitches)
-    ingest.ingest_statcast(land.pitches, lake, start, end, RUN_CLOCK)
-    ingest.ingest_batting(land.batting_lines, lake, latest_season(land.batting_lines), RUN_CLOCK)
-    ingest.ingest_pitching(land.pitching_lines, lake, latest_season(land.pitching_lines), RUN_CLOCK)
-    ingest.ingest_schedules(land.team_games, lake, latest_season(land.team_games),
-                            mlb_team_codes(land.franchises), RUN_CLOCK)
+    """The four ingests with the runs' parameters, as concurrent Spark jobs."""
+    jobs = [
+        lambda: ingest.ingest_statcast(land.pitches, lake, *pitch_date_span(land.pitches), RUN_CLOCK),
+        lambda: ingest.ingest_batting(land.batting_lines, lake, latest_season(land.batting_lines), RUN_CLOCK),
+        lambda: ingest.ingest_pitching(land.pitching_lines, lake, latest_season(land.pitching_lines),
+                                       RUN_CLOCK),
+        lambda: ingest.ingest_schedules(land.team_games, lake, latest_season(land.team_games),
+                                        mlb_team_codes(land.franchises), RUN_CLOCK),
+    ]
+    lake.create_namespace("mlb")
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        for future in [pool.submit(job) for job in jobs]:
+            future.result()
 
 
 def publish_domain(spark: SparkSession, landing_dir: str) -> DataFrame:
