@@ -162,15 +162,19 @@ def batting_splits_by_hand(dedup: DataFrame) -> DataFrame:
 def pitcher_workload(game_logs: DataFrame) -> DataFrame:
     """Pitches thrown by each pitcher in the 7 and 30 days up to each dated game.
 
-    The window runs over one pitcher's game lines (at most a few hundred per
-    season), never over pitches, so a pitcher who throws a large share of all
-    pitches still has a small window partition.
+    Game lines are first summed per pitcher and day, so the rolling window
+    runs over at most one row per calendar day of a pitcher's career however
+    many pitches they throw; the rolling sums are then joined back to the
+    game lines (adaptive execution splits a prolific pitcher's partition of
+    that join).
     """
-    dated = game_logs.where(F.col("game_date").isNotNull()).withColumn(
-        "_day", F.unix_date("game_date"))
+    dated = game_logs.where(F.col("game_date").isNotNull()).withColumn("_day", F.unix_date("game_date"))
+    daily = dated.groupBy("pitcher", "_day").agg(F.sum("pitches").alias("_p"), F.count(F.lit(1)).alias("_g"))
     by_day = Window.partitionBy("pitcher").orderBy("_day")
-    return dated.select(
-        "pitcher", "game_pk", "game_date", "pitches",
-        F.sum("pitches").over(by_day.rangeBetween(-6, 0)).alias("pitches_7d"),
-        F.sum("pitches").over(by_day.rangeBetween(-29, 0)).alias("pitches_30d"),
-        F.count(F.lit(1)).over(by_day.rangeBetween(-29, 0)).alias("games_30d"))
+    rolling = daily.select(
+        "pitcher", "_day",
+        F.sum("_p").over(by_day.rangeBetween(-6, 0)).alias("pitches_7d"),
+        F.sum("_p").over(by_day.rangeBetween(-29, 0)).alias("pitches_30d"),
+        F.sum("_g").over(by_day.rangeBetween(-29, 0)).alias("games_30d"))
+    return dated.join(rolling, ["pitcher", "_day"]).select(
+        "pitcher", "game_pk", "game_date", "pitches", "pitches_7d", "pitches_30d", "games_30d")

@@ -227,6 +227,8 @@ def stage_plays(plays: DataFrame, league_games: DataFrame) -> DataFrame:
 
 
 QUARANTINE_SPEED_RANGE = (30.0, 110.0)
+# Extra copies of one row generated by a single task at most.
+COPIES_PER_TASK = 100_000
 
 
 def quarantine_pitches(pitches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -238,8 +240,9 @@ def quarantine_pitches(pitches: DataFrame) -> tuple[DataFrame, DataFrame]:
     one of a row repeated exactly.  Copies are counted with a grouped
     aggregation, which combines repeats on the map side, so a row repeated
     millions of times never gathers in one task; the extra copies are
-    generated again from the count.  Clean plus quarantined is every input
-    row.
+    generated again from the count, in chunks of at most
+    ``COPIES_PER_TASK`` spread over tasks.  Clean plus quarantined is every
+    input row.
     """
     lo, hi = QUARANTINE_SPEED_RANGE
     speed = F.col("release_speed")
@@ -252,7 +255,15 @@ def quarantine_pitches(pitches: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = (tagged.where(F.col("reason").isNull()).groupBy(*cols)
               .agg(F.count(F.lit(1)).alias("_n")).persist())
     clean = copies.select(*cols)
-    dupes = (copies.where(F.col("_n") > 1)
-             .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))))
+    extra = copies.where(F.col("_n") > 1).withColumn("_extra", F.col("_n") - 1)
+    chunks = F.sequence(F.lit(0), ((F.col("_extra") - 1) / COPIES_PER_TASK).cast("bigint"))
+    spread = (extra.withColumn("_chunk", F.explode(chunks))
+              .withColumn("_size", F.least(F.lit(COPIES_PER_TASK).cast("bigint"),
+                                           F.col("_extra") - F.col("_chunk") * COPIES_PER_TASK)))
+    # Rows with more copies than one task should make are dealt out first.
+    big = spread.where(F.col("_extra") > COPIES_PER_TASK).repartition(F.xxhash64(*cols, "_chunk"))
+    small = spread.where(F.col("_extra") <= COPIES_PER_TASK)
+    dupes = (big.unionByName(small)
+             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))))
              .select(*cols, F.lit("duplicate").alias("reason")))
     return clean, bad.unionByName(dupes)
