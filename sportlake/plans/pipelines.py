@@ -173,32 +173,39 @@ def refresh_nhl(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def fetch_api_extracts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Fetch every season of batting and pitching lines and every team's season schedule.
+    """Fetch pitches per game date, season lines per season and schedules per team and season.
 
-    One request per season, or per season and team, each run as its own task
-    of the request data source.  The landed extracts serve as the archive the
-    requests are answered from.  Returns the rows fetched per request.
+    One request per date, season, or season and team, each run as its own
+    task of the request data source.  The landed extracts serve as the
+    archive the requests are answered from.  Returns the rows fetched per
+    request.
     """
+    from pyspark.sql.types import StringType, StructField, StructType
+
     from sportlake.sources.fetch import fetch_requests
 
     land = Landing(spark, landing_dir)
+    day = parse_ymd("game_date")
+    # The request lists are bounded by the calendar: days, seasons, teams.
+    dates = sorted(r[0].isoformat() for r in land.pitches.select(day.alias("d")).where("d IS NOT NULL")
+                   .distinct().collect())
     seasons = sorted(r[0] for r in land.batting_lines.select("season")
+                     .union(land.pitching_lines.select("season"))
                      .union(land.team_games.select("season")).distinct().collect())
     teams = mlb_team_codes(land.franchises)
-    fetcher = "sportlake.sources.fetch:archive_fetch"
-    report = []
-    for dataset, table, per_team in (("batting_lines", land.batting_lines, False),
-                                     ("pitching_lines", land.pitching_lines, False),
-                                     ("team_games", land.team_games, True)):
-        requests = [{"dataset": dataset, "season": s, **({"team": t} if per_team else {})}
-                    for s in seasons for t in (teams if per_team else [None])]
-        fetched = fetch_requests(spark, table.schema, fetcher, requests, archive=landing_dir)
-        keys = ["season", "team"] if per_team else ["season"]
-        counts = fetched.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-        if not per_team:
-            counts = counts.withColumn("team", F.lit(None).cast("string"))
-        report.append(counts.select(F.lit(dataset).alias("dataset"), "season", "team", "rows"))
-    out = report[0]
-    for part in report[1:]:
-        out = out.unionByName(part)
-    return out
+    plan = {
+        "pitches": (land.pitches, [{"dataset": "pitches", "game_date": d} for d in dates]),
+        "batting_lines": (land.batting_lines, [{"dataset": "batting_lines", "season": s} for s in seasons]),
+        "pitching_lines": (land.pitching_lines, [{"dataset": "pitching_lines", "season": s} for s in seasons]),
+        "team_games": (land.team_games, [{"dataset": "team_games", "season": s, "team": t}
+                                         for s in seasons for t in teams]),
+    }
+    report = None
+    for dataset, (table, requests) in plan.items():
+        schema = StructType(table.schema.fields + [StructField("_request", StringType())])
+        fetched = fetch_requests(spark, schema, "sportlake.sources.fetch:archive_fetch", requests,
+                                 archive=landing_dir, request_column="_request")
+        counts = fetched.groupBy(F.col("_request").alias("request")).agg(F.count(F.lit(1)).alias("rows"))
+        part = counts.select(F.lit(dataset).alias("dataset"), "request", "rows")
+        report = part if report is None else report.unionByName(part)
+    return report

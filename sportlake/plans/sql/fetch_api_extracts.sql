@@ -1,7 +1,14 @@
-SELECT 'batting_lines' AS dataset, season, CAST(NULL AS VARCHAR) AS team, count(*) AS rows
-FROM batting_lines GROUP BY season
+WITH d AS (
+  SELECT trim(game_date) AS day FROM pitches
+  WHERE regexp_full_match(trim(game_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(trim(game_date), '%Y-%m-%d') IS NOT NULL)
+SELECT 'pitches' AS dataset, 'dataset=pitches&game_date=' || day AS request, count(*) AS rows
+FROM d GROUP BY day
 UNION ALL
-SELECT 'pitching_lines', season, NULL, count(*) FROM pitching_lines GROUP BY season
+SELECT 'batting_lines', 'dataset=batting_lines&season=' || season, count(*) FROM batting_lines GROUP BY season
 UNION ALL
-SELECT 'team_games', season, team, count(*) FROM team_games
+SELECT 'pitching_lines', 'dataset=pitching_lines&season=' || season, count(*) FROM pitching_lines
+GROUP BY season
+UNION ALL
+SELECT 'team_games', 'dataset=team_games&season=' || season || '&team=' || team, count(*) FROM team_games
 WHERE team IN (SELECT abbreviation FROM franchises WHERE sport = 'mlb') GROUP BY season, team

@@ -7,8 +7,9 @@ like any other task.  The request function is pluggable: ``fetcher`` names a
 ``module:function`` importable on the executors, called as
 ``fetch(request: dict, options: dict)`` and returning a pandas DataFrame or an
 Arrow table whose columns include those of the schema given to the reader;
-values are cast to that schema.  Rows go straight from the executors
-into the Spark plan.
+values are cast to that schema.  With the ``request_column`` option, each
+row also carries its request as ``key=value`` pairs joined by ``&``.  Rows
+go straight from the executors into the Spark plan.
 
 Usage::
 
@@ -30,6 +31,11 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 
+def request_label(request: dict) -> str:
+    """A request as ``key=value`` pairs in key order, joined by ``&``."""
+    return "&".join(f"{k}={request[k]}" for k in sorted(request))
+
+
 class RequestPartition(InputPartition):
     """One request to the service."""
 
@@ -60,12 +66,17 @@ class ExtractReader(DataSourceReader):
         if frame is None or len(frame) == 0:
             return
         target = to_arrow_schema(self.schema)
-        names = [f.name for f in self.schema.fields]
+        tag = self.options.get("request_column")
+        names = [f.name for f in self.schema.fields if f.name != tag]
         if isinstance(frame, pa.Table):
             table = frame.select(names)
         else:
             table = pa.Table.from_pandas(frame[names].astype(object).where(frame[names].notna(), None),
                                          preserve_index=False)
+        if tag:
+            table = table.append_column(tag, pa.array([request_label(partition.request)] * table.num_rows,
+                                                      pa.string()))
+            table = table.select([f.name for f in self.schema.fields])
         yield from table.cast(target).to_batches()
 
 
@@ -97,12 +108,20 @@ def archive_fetch(request: dict, options: dict):
     """Serve a request from an archive of earlier responses (one Parquet file per dataset).
 
     ``options["archive"]`` is the folder; the request names the ``dataset``
-    and its selection (``season``, and ``team`` for schedules).  Only the row
-    groups that can hold the request are read.
+    and its selection: a ``game_date`` (rows whose trimmed date text equals
+    it), or a ``season`` and, for schedules, a ``team``.  Only the row groups
+    that can hold the request are read.
     """
+    import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
     path = f"{options['archive'].rstrip('/')}/{request['dataset']}.parquet"
+    if "game_date" in request:
+        day = str(request["game_date"])
+        # Either the text starts with the date, or it starts with a space.
+        coarse = [[("game_date", ">=", day), ("game_date", "<=", day + "\uffff")], [("game_date", "<", "0")]]
+        table = pq.read_table(path, filters=coarse)
+        return table.filter(pc.equal(pc.utf8_trim(table["game_date"], " "), day))
     filters = [("season", "=", int(request["season"]))]
     if "team" in request:
         filters.append(("team", "=", request["team"]))
