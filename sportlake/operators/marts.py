@@ -222,6 +222,33 @@ def fct_nhl_team_season(stg_league_games: DataFrame) -> DataFrame:
                       "points_for", "points_against")
 
 
+def league_standings(stg_league_games: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Basketball and hockey standings per season, conference and division.
+
+    Basketball ranks teams by winning percentage.  Hockey counts losses in
+    overtime apart from regulation losses and ranks by points (two per win,
+    one per overtime loss).  ``division_rank`` is one plus the number of
+    division rivals with a strictly better ranking value.
+    """
+    ot_loss = F.count_if((F.col("pf") < F.col("pa")) & (F.col("overtime") == 1)).alias("ot_losses")
+    nba = _team_record(_team_sides(stg_league_games, "nba")).select(
+        F.lit("nba").alias("sport"), "season", "team", "games", "wins", "losses",
+        F.lit(0).cast("bigint").alias("ot_losses"), F.lit(None).cast("bigint").alias("points"))
+    nhl = _team_record(_team_sides(stg_league_games, "nhl"), ot_loss).select(
+        F.lit("nhl").alias("sport"), "season", "team", "games", "wins",
+        (F.col("losses") - F.col("ot_losses")).alias("losses"), "ot_losses",
+        (2 * F.col("wins") + F.col("ot_losses")).alias("points"))
+    teams = bounded_broadcast(franchises.where(F.col("sport").isin("nba", "nhl")).select(
+        F.col("sport"), F.col("abbreviation").alias("team"), F.col("league").alias("conference"),
+        "division"))
+    rec = nba.unionByName(nhl).join(teams, ["sport", "team"], "inner").withColumn(
+        "win_pct", ratio(F.col("wins"), F.col("games")))
+    metric = F.when(F.col("sport") == "nhl", F.col("points").cast("double")).otherwise(F.col("win_pct"))
+    div = Window.partitionBy("sport", "season", "conference", "division").orderBy(metric.desc_nulls_last())
+    return rec.select("sport", "season", "team", "conference", "division", "games", "wins", "losses",
+                      "ot_losses", "points", "win_pct", F.rank().over(div).cast("int").alias("division_rank"))
+
+
 def fct_nfl_player_weekly(stg_player_games: DataFrame, stg_rosters: DataFrame) -> DataFrame:
     """Football player weeks with the roster attributes in force that week.
 

@@ -78,3 +78,9 @@ def fct_nba_team_season(spark: SparkSession, landing_dir: str) -> DataFrame:
 def fct_nhl_team_season(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Hockey team season records with overtime losses apart."""
     return marts.fct_nhl_team_season(staging.stage_league_games(Landing(spark, landing_dir).league_games))
+
+
+def league_standings(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Basketball and hockey standings per season, conference and division."""
+    land = Landing(spark, landing_dir)
+    return marts.league_standings(staging.stage_league_games(land.league_games), land.franchises)

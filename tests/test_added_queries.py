@@ -9,7 +9,8 @@ from sportlake.plans.sql import reference_sql
 from tests.compare import assert_same
 
 QUERIES = [(baseball, "batting_splits_by_hand"), (baseball, "pitcher_workload"),
-           (leagues, "fct_nba_team_season"), (leagues, "fct_nhl_team_season")]
+           (leagues, "fct_nba_team_season"), (leagues, "fct_nhl_team_season"),
+           (leagues, "league_standings")]
 
 
 @pytest.mark.parametrize("module,name", QUERIES)
