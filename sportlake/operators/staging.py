@@ -8,6 +8,8 @@ a key with many landings never piles up in one task.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -231,8 +233,19 @@ QUARANTINE_SPEED_RANGE = (30.0, 110.0)
 COPIES_PER_TASK = 100_000
 
 
-def quarantine_pitches(pitches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw pitch rows into ``(clean, quarantined)``.
+class QuarantineSplit(NamedTuple):
+    """Clean rows, quarantined rows, and the cached copy counts both are read from.
+
+    Call ``counted.unpersist()`` once both frames have been written.
+    """
+
+    clean: DataFrame
+    quarantined: DataFrame
+    counted: DataFrame
+
+
+def quarantine_pitches(pitches: DataFrame) -> QuarantineSplit:
+    """Split raw pitch rows into clean and quarantined rows.
 
     Rules in order, the first failure giving the reason: ``bad_game_date``
     (not a valid trimmed yyyy-mm-dd date), ``bad_release_speed`` (NaN or
@@ -266,4 +279,4 @@ def quarantine_pitches(pitches: DataFrame) -> tuple[DataFrame, DataFrame]:
     dupes = (big.unionByName(small)
              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))))
              .select(*cols, F.lit("duplicate").alias("reason")))
-    return clean, bad.unionByName(dupes)
+    return QuarantineSplit(clean, bad.unionByName(dupes), copies)

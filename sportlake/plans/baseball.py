@@ -154,10 +154,11 @@ def quarantine_bad_pitches(spark: SparkSession, landing_dir: str) -> DataFrame:
     from sportlake.plans.pipelines import run_stores
 
     lake, _ = run_stores(spark, "quarantine_bad_pitches")
-    clean, quarantined = staging.quarantine_pitches(Landing(spark, landing_dir).pitches)
+    split = staging.quarantine_pitches(Landing(spark, landing_dir).pitches)
     lake.create_namespace("staging")
-    clean.write.mode("overwrite").parquet(lake.path("staging", "pitches_clean"))
-    quarantined.write.mode("overwrite").parquet(lake.path("staging", "pitches_quarantine"))
+    split.clean.write.mode("overwrite").parquet(lake.path("staging", "pitches_clean"))
+    split.quarantined.write.mode("overwrite").parquet(lake.path("staging", "pitches_quarantine"))
+    split.counted.unpersist()
     return spark.read.parquet(lake.path("staging", "pitches_quarantine"))
 
 

@@ -63,7 +63,10 @@ def _train_strikeouts(spark: SparkSession, landing_dir: str, root: str,
 def train_strikeout_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Held-out predictions of the strikeout model with default hyperparameters."""
     root = run_dir(spark, "train_strikeout_model")
-    return _saved(_train_strikeouts(spark, landing_dir, root).predictions, f"{root}/predictions")
+    trained = _train_strikeouts(spark, landing_dir, root)
+    saved = _saved(trained.predictions, f"{root}/predictions")
+    trained.release()
+    return saved
 
 
 def _strikeout_run(spark: SparkSession, landing_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
@@ -71,6 +74,7 @@ def _strikeout_run(spark: SparkSession, landing_dir: str, job: str) -> tuple[Dat
     root = run_dir(spark, job)
     trained = _train_strikeouts(spark, landing_dir, root)
     pred = _saved(trained.predictions, f"{root}/predictions")
+    trained.release()
     metrics = models.regression_metrics(pred, LABEL, R2_THRESHOLD)
     m = metrics.first()
     p = trained.params
@@ -145,13 +149,17 @@ def _train_winner(spark: SparkSession, landing_dir: str, root: str,
 def train_game_winner(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Held-out home-win probabilities of the football winner model."""
     root = run_dir(spark, "train_game_winner")
-    return _saved(_train_winner(spark, landing_dir, root).predictions, f"{root}/predictions")
+    trained = _train_winner(spark, landing_dir, root)
+    saved = _saved(trained.predictions, f"{root}/predictions")
+    trained.release()
+    return saved
 
 
 def _winner_run(spark: SparkSession, landing_dir: str, job: str) -> tuple[DataFrame, str]:
     root = run_dir(spark, job)
     trained = _train_winner(spark, landing_dir, root)
     pred = _saved(trained.predictions, f"{root}/predictions")
+    trained.release()
     m = models.classification_metrics(pred, "home_win", AUC_THRESHOLD).first()
     models.append_run(spark, f"{root}/runs", {
         "run_id": models.new_run_id(),

@@ -70,9 +70,10 @@ def test_quarantine_keeps_every_row(spark, odd):
     from sportlake.plans.landing import Landing
 
     pitches = Landing(spark, odd).pitches
-    clean, bad = quarantine_pitches(pitches)
+    clean, bad, counted = quarantine_pitches(pitches)
     assert clean.count() + bad.count() == pitches.count()
     assert clean.count() == clean.distinct().count()
+    counted.unpersist()
 
 
 def test_heavily_repeated_row_is_quarantined_in_chunks(spark, monkeypatch):
@@ -82,7 +83,7 @@ def test_heavily_repeated_row_is_quarantined_in_chunks(spark, monkeypatch):
     cols = "game_date string, release_speed double, game_pk bigint"
     # Pitch rows made up for the test: one row repeated ten times, one twice, one bad.
     rows = [("2024-05-01", 90.0, 1)] * 10 + [("2024-05-02", 91.0, 2)] * 2 + [("junk", 92.0, 3)]
-    clean, bad = staging.quarantine_pitches(spark.createDataFrame(rows, cols))
+    clean, bad, _ = staging.quarantine_pitches(spark.createDataFrame(rows, cols))
     assert sorted(r.game_pk for r in clean.collect()) == [1, 2]
     got = sorted((r.game_pk, r.reason) for r in bad.collect())
     assert got == [(1, "duplicate")] * 9 + [(2, "duplicate"), (3, "bad_game_date")]
