@@ -141,7 +141,10 @@ def mlb_standings(stg_schedules: DataFrame, franchises: DataFrame) -> DataFrame:
         F.count_if(F.col("result") == "T").alias("ties"))
     rec = rec.withColumn("win_pct", ratio(F.col("wins"), F.col("wins") + F.col("losses")))
     div = Window.partitionBy("season", "league", "division")
-    leader = F.max_by(F.struct("wins", "losses"), F.struct("win_pct", "wins")).over(div)
+    # Leader: best winning percentage, then most wins, then fewest losses
+    # (winless teams share a percentage of zero whatever their losses).
+    leader = F.max_by(F.struct("wins", "losses"),
+                      F.struct("win_pct", "wins", -F.col("losses"))).over(div)
     rank_w = div.orderBy(F.col("win_pct").desc_nulls_last())
     return (rec.withColumn("_lead", leader)
             .withColumn("games_behind",

@@ -12,7 +12,7 @@ pct AS (
 lead AS (
   SELECT season, league, division, wins AS lw, losses AS ll FROM (
     SELECT *, row_number() OVER (PARTITION BY season, league, division
-                                 ORDER BY win_pct DESC NULLS LAST, wins DESC) AS rn FROM pct)
+                                 ORDER BY win_pct DESC NULLS LAST, wins DESC, losses ASC) AS rn FROM pct)
   WHERE rn = 1)
 SELECT p.season, p.team, p.league, p.division, p.wins, p.losses, p.ties, p.win_pct,
        ((l.lw - p.wins) + (p.losses - l.ll)) / 2.0 AS games_behind,
