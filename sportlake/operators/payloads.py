@@ -49,14 +49,17 @@ def merge_counting_stats(spark: SparkSession, stats_pages: DataFrame, table_path
 
     Every valid page contributes its splits; per key (player, season, team,
     a null team being its own key) the row of the newest page wins, by
-    ``fetched_at`` then page id.  The table keeps ``page_id`` so later merges
-    can break ties the same way.
+    ``fetched_at``, then page id, then the later split within the page.  The
+    table keeps ``page_id`` and ``split_pos`` so later merges break ties the
+    same way.
     """
     incoming = statsapi.hitting_rows(statsapi.page_splits(statsapi.valid_pages(stats_pages, "hitting")))
-    incoming = incoming.select(*COUNTING_COLUMNS, "page_id")
+    incoming = incoming.select(*COUNTING_COLUMNS, "page_id", "split_pos")
     current = _read_table(spark, table_path)
-    rows = incoming if current is None else current.select(*COUNTING_COLUMNS, "page_id").unionByName(incoming)
-    newest = latest_per_key(rows, COUNTING_KEY, [F.col("fetched_at").desc(), F.col("page_id").desc()])
+    rows = (incoming if current is None
+            else current.select(*COUNTING_COLUMNS, "page_id", "split_pos").unionByName(incoming))
+    newest = latest_per_key(rows, COUNTING_KEY, [F.col("fetched_at").desc(), F.col("page_id").desc(),
+                                                 F.col("split_pos").desc()])
     # Materialize before overwriting the table this plan reads.
     newest.checkpoint().write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)

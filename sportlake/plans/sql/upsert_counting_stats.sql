@@ -8,9 +8,9 @@ WITH rows AS (
          TRY_CAST(trim(s->'$.stat'->>'$.hits') AS BIGINT) AS hits,
          TRY_CAST(trim(s->'$.stat'->>'$.homeRuns') AS BIGINT) AS home_runs,
          TRY_CAST(trim(s->'$.stat'->>'$.avg') AS DOUBLE) AS avg,
-         fetched_at, page_id
+         fetched_at, page_id, split_pos
   FROM stats_splits WHERE stat_group = 'hitting')
 SELECT player_id, season, team, games, at_bats, hits, home_runs, avg, fetched_at FROM (
   SELECT *, row_number() OVER (PARTITION BY player_id, season, team
-                               ORDER BY fetched_at DESC, page_id DESC) AS rn FROM rows)
+                               ORDER BY fetched_at DESC, page_id DESC, split_pos DESC) AS rn FROM rows)
 WHERE rn = 1

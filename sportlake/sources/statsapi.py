@@ -48,11 +48,11 @@ def current_pages(stats_pages: DataFrame, stat_group: str) -> DataFrame:
 
 
 def page_splits(pages: DataFrame) -> DataFrame:
-    """One row per player split of each page, with the page's id and fetch time."""
+    """One row per player split of each page, with the page's id, fetch time and split position."""
     parsed = pages.select("page_id", "fetched_at",
                           F.from_json("body", BODY_SCHEMA).alias("_body"))
     return parsed.select("page_id", "fetched_at",
-                         F.explode(F.col("_body.stats")[0]["splits"]).alias("s"))
+                         F.posexplode(F.col("_body.stats")[0]["splits"]).alias("split_pos", "s"))
 
 
 def _split_identity():
@@ -68,7 +68,7 @@ def hitting_rows(splits: DataFrame) -> DataFrame:
         *_split_identity(),
         *[number_text(F.col(f"s.stat.{j}"), "bigint").alias(n) for n, j in HITTING_STATS],
         *[number_text(F.col(f"s.stat.{j}"), "double").alias(n) for n, j in HITTING_RATES],
-        "fetched_at", "page_id")
+        "fetched_at", "page_id", "split_pos")
 
 
 def pitching_rows(splits: DataFrame) -> DataFrame:
@@ -78,14 +78,14 @@ def pitching_rows(splits: DataFrame) -> DataFrame:
         *[number_text(F.col(f"s.stat.{j}"), "bigint").alias(n) for n, j in PITCHING_STATS],
         innings_text_to_outs(F.col("s.stat.inningsPitched")).alias("outs"),
         number_text(F.col("s.stat.era"), "double").alias("era"),
-        "fetched_at", "page_id")
+        "fetched_at", "page_id", "split_pos")
 
 
 def read_counting_hitting(stats_pages: DataFrame) -> DataFrame:
     """Hitting splits of the current fetch of every page: one row per split."""
-    return hitting_rows(page_splits(current_pages(stats_pages, "hitting"))).drop("page_id")
+    return hitting_rows(page_splits(current_pages(stats_pages, "hitting"))).drop("page_id", "split_pos")
 
 
 def read_counting_pitching(stats_pages: DataFrame) -> DataFrame:
     """Pitching splits of the current fetch of every page: one row per split."""
-    return pitching_rows(page_splits(current_pages(stats_pages, "pitching"))).drop("page_id")
+    return pitching_rows(page_splits(current_pages(stats_pages, "pitching"))).drop("page_id", "split_pos")
