@@ -7,14 +7,13 @@ Two documents are linked when the Jaccard similarity of their sets reaches
 Signatures need only two permutations of the shingle universe: the first
 scatters the items, the second is shifted by one place for each further
 coordinate.  A pair at similarity s agrees in a band of r coordinates with
-probability s^r and so is missed by all b bands with (1 - s^r)^b: 6e-5 at 0.8
-with the default 32 bands of 6.
+probability s^r and so is missed by all b bands with (1 - s^r)^b: 2e-4 at 0.8
+with the default 36 bands of 7.
 
 Scale: documents with equal sets are one node from the start, so copies are
-never compared.  In every bucket the members are compared with the bucket's
-first member; only members that stay in different components afterwards are
-compared with each other.  Comparisons therefore grow with the members of a
-bucket, not with their square, where a group hangs together.
+never compared.  Nodes that share buckets, directly or through others, form a
+group; its full sets meet block by block, and each pair of blocks returns no
+more links than it has nodes.
 """
 
 from __future__ import annotations
@@ -27,12 +26,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sportlake.llm.blocks import pair_cells
 from sportlake.llm.components import connected_components
 from sportlake.llm.scratch import Scratch
 from sportlake.llm.words import WordHashes, mix, shingle_set, slices, texts_of
 
 #: Numbers of sets up to which their keys are sent to every executor (8 bytes each).
 BROADCAST_KEYS = 1_000_000
+#: Sets of one block; two blocks meet in a task.
+BLOCK_SETS = 256
 
 _FIRST = np.uint32(0x7FEB352D)
 _SECOND = np.uint32(0x846CA68B)
@@ -96,7 +98,7 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 
 def _shingles(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``(node, n, items)``: the full sets of the wanted nodes, from their first documents' texts."""
+    """``(node, items)``: the full sets of the wanted nodes, from their first documents' texts."""
     schema = "node long, items array<long>"
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,19 +116,55 @@ def _shingles(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(build, schema).dropDuplicates(["node"])
 
 
-def _confirmed(scratch: Scratch, documents: DataFrame, nodes: DataFrame, pairs: DataFrame,
-               width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the similarity."""
-    members = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = scratch.store(_shingles(documents, scratch.store(nodes.join(members, "node", "left_semi")), width))
-    both = (pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
-            .select("a", "b", (F.size("items_a") + F.size("items_b")).alias("total"),
-                    F.size(F.array_intersect("items_a", "items_b")).alias("shared")))
-    return both.where(F.expr(f"100L * shared >= {int(percent)}L * (total - shared)")).select("a", "b")
-
-
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, bands: int = 32,
-                    rows: int = 6) -> DataFrame:
+def _common_items(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of common items of every two sets, as a product of indicator matrices."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, item, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    held = times[item] > 1
+    owner, item = owner[held], (np.cumsum(times > 1) - 1)[item[held]]
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float64)
+    columns = max(64, (1 << 21) // len(sets))
+    for first in range(0, int(item[-1]) + 1 if len(item) else 0, columns):
+        low, high = np.searchsorted(item, [first, first + columns])
+        holds = np.zeros((len(sets), min(columns, int(item[-1]) + 1 - first)), dtype=np.float32)
+        holds[owner[low:high], item[low:high] - first] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _linked(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that hold together what similar sets tie together: each node with the first of its part."""
+    common = _common_items(sets)
+    sizes = np.array([len(s) for s in sets], dtype=np.float64)
+    similar = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    part = np.arange(len(sets))
+    while True:
+        lowest = np.where(similar, part[None, :], len(sets)).min(axis=1)
+        lowest = np.minimum(lowest, part)[np.minimum(lowest, part)]
+        if (lowest == part).all():
+            break
+        part = lowest
+    linked = part != np.arange(len(sets))
+    return nodes[part[linked]], nodes[linked]
+
+
+def _links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` within the cells, confirmed on full sets."""
+
+    def link(cell: pa.Table) -> pa.Table:
+        items = cell.column("items").combine_chunks()
+        ends, flat = items.offsets.to_numpy(), items.values.to_numpy(zero_copy_only=False)
+        found = [flat[i:j] for i, j in zip(ends[:-1], ends[1:], strict=True)]
+        a, b = _linked(cell.column("node").to_numpy(), found, percent)
+        return pa.table({"a": a, "b": b})
+
+    return cells.join(sets, "node").groupBy("cell").applyInArrow(link, "a long, b long")
+
+
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, bands: int = 36,
+                    rows: int = 7) -> DataFrame:
     """Near-duplicate components of ``documents(doc_id, text)``.
 
     Returns one row per document: ``doc_id``, ``n_shingles`` (size of its
@@ -150,24 +188,12 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, ban
                 F.col("first.text_key").alias("text_key"), "bands"))
 
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    members = scratch.store(members.join(shared.select("bucket", "a"), "bucket"))
-    stars = scratch.store(members.where("a <> node").select("a", F.col("node").alias("b")).distinct())
-    links = scratch.store(_confirmed(scratch, documents, nodes, stars, width, percent))
-    roots = connected_components(scratch, links)
-
-    # What a bucket's first member did not tie together is compared among itself.
-    parted = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    parted = scratch.store(parted)
-    split = parted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_ = scratch.store(parted.join(split.select("bucket"), "bucket"))
-    rest = (open_.toDF("bucket", "a", "root_a").join(open_.toDF("bucket", "b", "root_b"), "bucket")
-            .where("a < b and root_a <> root_b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
-    rest = scratch.store(rest)
-    if not rest.isEmpty():
-        more = scratch.store(_confirmed(scratch, documents, nodes, rest, width, percent))
-        if not more.isEmpty():
-            roots = connected_components(scratch, links.union(more))
+    firsts = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
+    alike = members.join(firsts, "bucket").where("a <> node").select("a", F.col("node").alias("b")).distinct()
+    groups = connected_components(scratch, alike)
+    sets = scratch.store(_shingles(documents, nodes.join(groups.select("node"), "node"), width))
+    cells = pair_cells(scratch, groups.select(F.col("root").alias("group"), "node"), BLOCK_SETS)
+    roots = connected_components(scratch, scratch.store(_links(cells, sets, percent)))
 
     placed = scratch.store(nodes.join(roots, "node", "left")
                            .select("set_key", "first_id", F.coalesce("root", "node").alias("root")))
