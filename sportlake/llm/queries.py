@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sportlake.llm.html import extract_text
+from sportlake.llm.mixing import mix_documents
 from sportlake.llm.near_duplicates import near_duplicates
 from sportlake.llm.packing import pack_documents
 from sportlake.llm.quality import judge_quality
+from sportlake.llm.toxicity import score_toxicity, train_toxicity
+from sportlake.llm.urls import Rule, judge_urls
 
 
 def _table(spark: SparkSession, landing: str, name: str) -> DataFrame:
@@ -35,3 +39,53 @@ def quality_verdicts(spark: SparkSession, landing: str) -> DataFrame:
     judged = judge_quality(_table(spark, landing, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "distance")
+
+
+def toxicity_scores(spark: SparkSession, landing: str) -> DataFrame:
+    """Toxicity of every document; every fifth document by checksum is held out of training."""
+    documents = _table(spark, landing, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, landing, "labels").where(~held_out).select("doc_id", "toxic").distinct()
+    model = train_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return score_toxicity(documents, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+#: Sites with a fixed verdict.
+SITE_RULES = (Rule("com/", "allow"), Rule("example.com/en/", "block"), Rule("www.example.com/en/", "allow"),
+              Rule("net/es/", "block"), Rule("net/fr/", "block"))
+
+
+def url_verdicts(spark: SparkSession, landing: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by the words of its host and path."""
+    return judge_urls(_table(spark, landing, "pages"), SITE_RULES)
+
+
+def page_texts(spark: SparkSession, landing: str) -> DataFrame:
+    """Main text of every page; pages whose url ends in the number of a document that they show are the labelled ones."""
+    pages = _table(spark, landing, "pages")
+    number = F.regexp_extract("url", r"/(\d+)(?:[/.?#]|$)", 1)
+    # Some hundred pages are enough to learn the tags' scores from.
+    shown = (pages.where(number != "").orderBy(F.xxhash64("url"), "url").limit(300)
+             .select("html", number.cast("long").alias("doc_id")))
+    known = _table(spark, landing, "documents").select("doc_id", "text").join(F.broadcast(shown), "doc_id")
+    # The number may mean something else: the text's start must be on the page.
+    labelled = known.where(F.contains("html", F.substring("text", 1, 40))).select("html", "text")
+    return extract_text(pages, labelled).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+#: Shares of the languages; sources are evened out to the square root of their size, topics to equal shares.
+MIXTURE = {"source": 0.5, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, "topic": 0.0}
+
+
+def with_topic(documents: DataFrame) -> DataFrame:
+    """Documents with a stand-in for a topic label: one of eight groups, by the text's first long word."""
+    word = F.lower(F.regexp_extract(F.coalesce("text", F.lit("")), r"([^\x20\x09-\x0D]{9,})", 1))
+    return documents.withColumn("topic", F.pmod(F.xxhash64(word), F.lit(8)).cast("string"))
+
+
+def mixture_sample(spark: SparkSession, landing: str) -> DataFrame:
+    """Every document's probability in the target mixture, and whether it is drawn."""
+    mixed = mix_documents(with_topic(_table(spark, landing, "documents")), MIXTURE)
+    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
