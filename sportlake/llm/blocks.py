@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from sportlake.llm.scratch import Scratch
 
 
 def pair_cells(scratch: Scratch, groups: DataFrame, most: int) -> DataFrame:
-    """``groups(group, node)`` dealt to cells in which every pair of a group meets: ``(node, cell)``.
+    """``groups(group, node)`` dealt to cells in which every pair of a group meets: ``(node, block, cell)``.
 
     A group of up to ``most`` nodes is one cell.  A larger one is cut into
     blocks of about ``most`` nodes, and each pair of blocks is a cell, so a
@@ -19,5 +20,16 @@ def pair_cells(scratch: Scratch, groups: DataFrame, most: int) -> DataFrame:
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = groups.join(sizes, "group").select("group", "node", block.alias("block"), other.alias("other"))
-    return dealt.select("node", F.struct("group", F.least("block", "other").alias("low"),
-                                         F.greatest("block", "other").alias("high")).alias("cell"))
+    return dealt.select("node", "block", F.struct("group", F.least("block", "other").alias("low"),
+                                                  F.greatest("block", "other").alias("high")).alias("cell"))
+
+
+def parts_of(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it hangs together with."""
+    part = np.arange(len(linked))
+    while True:
+        lowest = np.minimum(np.where(linked, part[None, :], len(part)).min(axis=1), part)
+        lowest = np.minimum(lowest, lowest[lowest])
+        if (lowest == part).all():
+            return part
+        part = lowest

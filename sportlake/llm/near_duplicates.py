@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sportlake.llm.blocks import pair_cells
+from sportlake.llm.blocks import pair_cells, parts_of
 from sportlake.llm.components import connected_components
 from sportlake.llm.scratch import Scratch
 from sportlake.llm.words import WordHashes, mix, shingle_set, slices, texts_of
@@ -139,13 +139,7 @@ def _linked(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np
     common = _common_items(sets)
     sizes = np.array([len(s) for s in sets], dtype=np.float64)
     similar = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    part = np.arange(len(sets))
-    while True:
-        lowest = np.where(similar, part[None, :], len(sets)).min(axis=1)
-        lowest = np.minimum(lowest, part)[np.minimum(lowest, part)]
-        if (lowest == part).all():
-            break
-        part = lowest
+    part = parts_of(similar)
     linked = part != np.arange(len(sets))
     return nodes[part[linked]], nodes[linked]
 
@@ -160,7 +154,7 @@ def _links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         a, b = _linked(cell.column("node").to_numpy(), found, percent)
         return pa.table({"a": a, "b": b})
 
-    return cells.join(sets, "node").groupBy("cell").applyInArrow(link, "a long, b long")
+    return cells.drop("block").join(sets, "node").groupBy("cell").applyInArrow(link, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, bands: int = 36,

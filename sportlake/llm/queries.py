@@ -16,6 +16,7 @@ from sportlake.llm.packing import pack_documents
 from sportlake.llm.quality import judge_quality
 from sportlake.llm.toxicity import score_toxicity, train_toxicity
 from sportlake.llm.urls import Rule, judge_urls
+from sportlake.llm.vectors import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, landing: str, name: str) -> DataFrame:
@@ -89,3 +90,8 @@ def mixture_sample(spark: SparkSession, landing: str) -> DataFrame:
     """Every document's probability in the target mixture, and whether it is drawn."""
     mixed = mix_documents(with_topic(_table(spark, landing, "documents")), MIXTURE)
     return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+
+
+def near_duplicate_embeddings(spark: SparkSession, landing: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.9 or more."""
+    return near_duplicate_vectors(_table(spark, landing, "embeddings"), least=0.9)
