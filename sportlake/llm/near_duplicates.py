@@ -163,7 +163,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, ban
 
     Returns one row per document: ``doc_id``, ``n_shingles`` (size of its
     set), ``component_id`` (the smallest doc_id reachable through links,
-    itself included) and ``kept`` (``doc_id = component_id``).
+    itself included), ``kept`` (``doc_id = component_id``) and ``text_key`` (hash
+    of the text, which tells apart rows that share a doc_id).
 
     A null text counts as empty.  Texts without words have an empty set and
     link with nothing; a text with fewer than ``width`` words is one shingle.
@@ -194,8 +195,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, ban
     lowest = scratch.store(placed.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = scratch.store(placed.join(lowest, "root").select("set_key", "component_id"))
     filled = F.when(F.col("n_shingles") > 0, F.col("set_key"))
-    return (signed.select("doc_id", "n_shingles", filled.alias("set_key")).join(named, "set_key", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-                    .alias("component_id"))
+    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return (signed.select("doc_id", "text_key", "n_shingles", filled.alias("set_key")).join(named, "set_key", "left")
+            .select("doc_id", "n_shingles", own.alias("component_id"), "text_key")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -140,7 +140,8 @@ def judge_quality(documents: DataFrame, fewest_words: int = 10, most_repeated_pe
                   share: float = 0.75, steps: int = 4, smallest_pool: int = 200, farthest: float = 25.7) -> DataFrame:
     """Counts and verdict for every row of ``documents(doc_id, text, lang, source)``.
 
-    Returns ``doc_id``, the counts, ``base_failed`` (fewer than
+    Returns ``doc_id``, ``text_key`` (hash of the text, which tells apart rows
+    that share a doc_id), the counts, ``base_failed`` (fewer than
     ``fewest_words`` words, or more than ``most_repeated_percent`` percent of
     them in repeated windows), ``distance`` (squared Mahalanobis distance from
     the centre of the document's pool, null if base_failed) and ``kept``.
@@ -153,7 +154,8 @@ def judge_quality(documents: DataFrame, fewest_words: int = 10, most_repeated_pe
     own row.  Other columns are ignored.
     """
     scratch = Scratch(documents.sparkSession, "quality")
-    counted = scratch.store(count_texts(documents.select("doc_id", "text", "lang", "source")))
+    counted = scratch.store(count_texts(
+        documents.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("text_key"))))
     failed = ((F.col("n_words") < fewest_words)
               | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")))
     counted = counted.withColumn("base_failed", failed)
@@ -172,5 +174,5 @@ def judge_quality(documents: DataFrame, fewest_words: int = 10, most_repeated_pe
     placed = scratch.store(named.join(centres, "pool"))
     judged = counted.withColumns(_statistics()).join(placed, fits & ~F.col("base_failed"), "left")
     return (judged.withColumn("distance", _distance())
-            .select("doc_id", *COUNTS, "base_failed", "distance",
+            .select("doc_id", "text_key", *COUNTS, "base_failed", "distance",
                     F.coalesce(~F.col("base_failed") & (F.col("distance") <= farthest), F.lit(False)).alias("kept")))

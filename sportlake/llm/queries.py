@@ -14,6 +14,7 @@ from sportlake.llm.mixing import mix_documents
 from sportlake.llm.near_duplicates import near_duplicates
 from sportlake.llm.packing import pack_documents
 from sportlake.llm.quality import judge_quality
+from sportlake.llm.substrings import repeated_passages
 from sportlake.llm.toxicity import score_toxicity, train_toxicity
 from sportlake.llm.urls import Rule, judge_urls
 from sportlake.llm.vectors import near_duplicate_vectors
@@ -32,7 +33,8 @@ def packed_sequences(spark: SparkSession, landing: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, landing: str) -> DataFrame:
     """Components of documents whose sets of word pairs overlap by 80 percent or more."""
-    return near_duplicates(_table(spark, landing, "documents"), width=2, percent=80)
+    found = near_duplicates(_table(spark, landing, "documents"), width=2, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def quality_verdicts(spark: SparkSession, landing: str) -> DataFrame:
@@ -95,3 +97,8 @@ def mixture_sample(spark: SparkSession, landing: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, landing: str) -> DataFrame:
     """Links and components of all embeddings at a cosine of 0.9 or more."""
     return near_duplicate_vectors(_table(spark, landing, "embeddings"), least=0.9)
+
+
+def repeated_document_passages(spark: SparkSession, landing: str) -> DataFrame:
+    """Passages that a document shares with an earlier one."""
+    return repeated_passages(_table(spark, landing, "documents"))
