@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportlake.llm.html import extract_text
+from sportlake.llm.language_model import score_texts
 from sportlake.llm.mixing import mix_documents
 from sportlake.llm.near_duplicates import near_duplicates
 from sportlake.llm.packing import pack_documents
@@ -102,3 +103,9 @@ def near_duplicate_embeddings(spark: SparkSession, landing: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, landing: str) -> DataFrame:
     """Passages that a document shares with an earlier one."""
     return repeated_passages(_table(spark, landing, "documents"))
+
+
+def language_model_scores(spark: SparkSession, landing: str) -> DataFrame:
+    """Log probability of every document; every seventh by checksum is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_texts(_table(spark, landing, "documents"), held_out)
