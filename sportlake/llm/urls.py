@@ -102,7 +102,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], seeds: Sequence[str] = S
     hosts = scratch.store(parsed.where("host <> ''").groupBy("host").agg(F.count("*").alias("pages")))
 
     pieces = hosts.select(F.explode(F.expr("regexp_extract_all(host, '[a-z]+', 0)")).alias("word"))
-    splitter = WordSplitter({row.word: row.n for row in _top(pieces, [])} | {seed: 10 for seed in seeds})
+    # A piece that only one host has may itself be several words run together.
+    splitter = WordSplitter({row.word: row.n for row in _top(pieces, []) if row.n > 1} | {seed: 10 for seed in seeds})
     wanted = frozenset(seeds)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
