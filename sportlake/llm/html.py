@@ -56,7 +56,7 @@ def _is_outside(name: str, tag: str, in_article: bool) -> bool:
 def page_items(html: str) -> list[tuple[str, str]]:
     """``(tag name, "")`` and ``("", text)`` in page order, without the elements that hold no main text.
 
-    An element taken out leaves its tag.  An unclosed one ends with the page,
+    An element taken out leaves its tag, scripts and the like leave nothing.  An unclosed one ends with the page,
     but a paragraph or list item with the next of its kind.
     """
     items, left, depth, in_article, position = [], "", 0, 0, 0
@@ -77,15 +77,17 @@ def page_items(html: str) -> list[tuple[str, str]]:
                 continue
             else:
                 continue
-        items.append((name, ""))
-        in_article += (name in ("article", "main")) * (-1 if closing else 1)
-        if closing or name in VOID or token.endswith("/>"):
-            continue
         if name in RAW:
-            end = re.compile(rf"</{name}\s*>", re.I).search(html, position)
-            position = end.end() if end else len(html)
-        elif _is_outside(name, token, in_article > 0):
+            if not closing:
+                end = re.compile(rf"</{name}\s*>", re.I).search(html, position)
+                position = end.end() if end else len(html)
+            continue
+        in_article += (name in ("article", "main")) * (-1 if closing else 1)
+        if not (closing or name in VOID or token.endswith("/>")) and _is_outside(name, token, in_article > 0):
             left, depth = name, 1
+            # Inside an article, what is taken out only ends the block before it.
+            name = "br" if in_article > 0 else name
+        items.append((name, ""))
     return items
 
 
@@ -126,7 +128,7 @@ def learn_tags(labelled: Iterable[tuple[str, str]]) -> dict[str, float]:
     if not inside:
         return USUAL_TAGS
     shares = {name: (inside[name] + 0.5) / (inside[name] + outside[name] + 1) for name in {*inside, *outside} - {""}}
-    return {name: min(-0.05, 2 * math.log(share)) if share < 0.5 else -0.05 for name, share in shares.items()}
+    return {name: max(-6.0, 2 * math.log(share)) if share < 0.5 else -0.05 for name, share in shares.items()}
 
 
 def extract_text(pages: DataFrame, labelled: DataFrame | None = None, most_labelled: int = 300) -> DataFrame:

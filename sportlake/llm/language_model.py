@@ -27,7 +27,7 @@ from sportlake.llm.scratch import Scratch
 from sportlake.llm.words import WordHashes, mix, slices, texts_of
 
 #: Entries that every task holds in memory; 24 bytes each.
-MOST_FREQUENT = 500_000
+MOST_FREQUENT = 100_000
 #: Counts up to which Good-Turing discounts apply.
 DISCOUNTED = 5
 
@@ -46,26 +46,39 @@ def _tokens(text: bytes, hashes: WordHashes) -> np.ndarray:
 
 def _counts(documents: DataFrame, pairs: bool) -> DataFrame:
     """Words, or word pairs, of the texts and how often each occurs in a slice of the table."""
-    schema = "key long, context long, word long, n long" if pairs else "key long, n long"
+    schema = "context long, word long, n int" if pairs else "key long, n int"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches, "text"):
             texts = [_tokens(text, hashes) for text in texts_of(batch.column("text"))]
             if pairs:
-                keys, first, n = np.unique(np.concatenate([pair_keys(text) for text in texts]),
-                                           return_index=True, return_counts=True)
-                columns = [keys, np.concatenate([text[:-1] for text in texts])[first],
+                _, first, n = np.unique(np.concatenate([pair_keys(text) for text in texts]),
+                                        return_index=True, return_counts=True)
+                columns = [np.concatenate([text[:-1] for text in texts])[first],
                            np.concatenate([text[1:] for text in texts])[first]]
             else:
                 keys, n = np.unique(np.concatenate([text[1:] for text in texts]), return_counts=True)
                 columns = [keys]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)],
-                                             names=["key", "context", "word", "n"] if pairs else ["key", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c.view(np.int64)) for c in columns), pa.array(n.astype(np.int32))],
+                names=["context", "word", "n"] if pairs else ["key", "n"])
 
     return documents.select("text").mapInArrow(count, schema)
 
 
+def _with_keys(pairs: DataFrame) -> DataFrame:
+    """``pairs(context, word, c)`` with the keys under which texts look them up."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word"))
+            keys = mix(context * _MIX + mix(word)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], names=["context", "word", "c", "key"])
+
+    return pairs.mapInArrow(add, "context long, word long, c long, key long")
+
+
 def discounts(times: dict[int, int]) -> list[float]:
     """Good-Turing discounts of the counts 1 to ``DISCOUNTED``; ``times`` tells how many keys have each count."""
     found = []
@@ -91,8 +104,11 @@ def _times(counted: DataFrame) -> dict[int, int]:
 
 def _frequent(terms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys in rising order and their terms, of the most frequent entries."""
-    rows = terms.orderBy(F.desc("c"), "key").limit(MOST_FREQUENT).select("key", "model", "base", "known").toPandas()
-    rows = rows.sort_values("key")
+    size = F.floor(4 * F.log2("c"))
+    sizes = sorted(terms.groupBy(size.alias("size")).agg(F.count("*").alias("n")).collect(), reverse=True)
+    fits = [row.size for row, n in zip(sizes, np.cumsum([row.n for row in sizes]), strict=True) if n <= MOST_FREQUENT]
+    rows = terms.where(size >= fits[-1]) if fits else terms.limit(0)
+    rows = rows.select("key", "model", "base", "known").toPandas().sort_values("key")
     return rows["key"].to_numpy(np.int64), rows[["model", "base", "known"]].to_numpy(np.float64)
 
 
@@ -120,8 +136,8 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     least = -math.log10(total + distinct + 1)
     words = words.select("key", "c", (mass / max(total, 1)).alias("p"))
 
-    pairs = scratch.store(_counts(training, True).groupBy("key").agg(
-        F.sum("n").alias("c"), F.first("context").alias("context"), F.first("word").alias("word")).where("c > 1"))
+    pairs = _counts(training, True).groupBy("context", "word").agg(F.sum("n").alias("c")).where("c > 1")
+    pairs = scratch.store(_with_keys(pairs))
     kept = _discounted("c", discounts(_times(pairs)))
     sizes = words.select(F.col("key").alias("context"), F.col("c").alias("size")).where(F.col("key") != int(END))
     sizes = sizes.union(words.where(F.col("key") == int(END)).select(F.lit(int(START)), "c"))
