@@ -7,7 +7,7 @@ reaches the driver), so it costs about one scan of the checked table.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,7 +192,9 @@ def check_freshness(spark: SparkSession, sources: Mapping[str, tuple[DataFrame,
     """``(source, newest, age_hours, status)`` grading each source's newest load time."""
     if not warn_after < error_after:
         raise ValueError("warn_after must be below error_after")
-    clock = F.lit(as_of).cast(T.TimestampNTZType())
+    # As text, since a datetime literal would shift with the time zone of the machine that plans the job.
+    naive = as_of.astimezone(timezone.utc).replace(tzinfo=None) if as_of.tzinfo else as_of
+    clock = F.lit(naive.isoformat(sep=" ")).cast(T.TimestampNTZType())
     parts = []
     for name, (df, column) in sources.items():
         newest = F.max(F.col(column).cast(T.TimestampNTZType()))

@@ -2,20 +2,18 @@
 
 ``merge_player_stats`` puts batters' expected statistics beside their summed
 counting stats.  ``merge_counting_stats`` keeps a keyed serving table current
-from fetched pages without a transactional table format: the current table and
-the new rows are reduced to the newest row per key, materialized through a
-reliable checkpoint (which also cuts the lineage that reads the table), and
-written back in place.  Rows are never deleted and merging the same pages
+from fetched pages: the current table and the new rows are reduced to the newest
+row per key, which becomes the table's next version in one step.  Rows are never deleted and merging the same pages
 twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sportlake.operators.staging import latest_per_key
+from sportlake.sinks.versions import VersionedTable
 from sportlake.sources import statsapi
 
 COUNTING_KEY = ("player_id", "season", "team")
@@ -35,15 +33,6 @@ def merge_player_stats(expected: DataFrame, counting: DataFrame) -> DataFrame:
             .withColumn("matched", F.coalesce("matched", F.lit(False))))
 
 
-def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
-
-
 def merge_counting_stats(spark: SparkSession, stats_pages: DataFrame, table_path: str) -> DataFrame:
     """Merge hitting pages into the keyed table at ``table_path``; returns it read back.
 
@@ -55,11 +44,11 @@ def merge_counting_stats(spark: SparkSession, stats_pages: DataFrame, table_path
     """
     incoming = statsapi.hitting_rows(statsapi.page_splits(statsapi.valid_pages(stats_pages, "hitting")))
     incoming = incoming.select(*COUNTING_COLUMNS, "page_id", "split_pos")
-    current = _read_table(spark, table_path)
+    table = VersionedTable(spark, table_path)
+    current = table.read()
     rows = (incoming if current is None
             else current.select(*COUNTING_COLUMNS, "page_id", "split_pos").unionByName(incoming))
     newest = latest_per_key(rows, COUNTING_KEY, [F.col("fetched_at").desc(), F.col("page_id").desc(),
                                                  F.col("split_pos").desc()])
-    # Materialize before overwriting the table this plan reads.
-    newest.checkpoint().write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    table.replace(newest)
+    return table.read()

@@ -144,20 +144,28 @@ def backfill_statcast(pitches: DataFrame, lake: Lake, start_dt: date | str, end_
     The table is partitioned by ``season`` and then by ``load_week`` (the
     Monday of the calendar week), so a week can be replaced on its own.
     Completed weeks are appended to a progress table next to it after their
-    rows are committed; a restart skips them, and a week that was being
-    written when the job stopped is simply written again, replacing its
-    partial files.  ``weeks_per_job`` weeks share one Spark job (one scan of
+    rows are committed, each with the dates it was loaded for.  A restart skips
+    them, a week that was being written when the job stopped is written again,
+    and a week that an earlier range covered only in part is loaded anew for
+    the dates of both ranges.  ``weeks_per_job`` weeks share one Spark job (one scan of
     the landed extract); ``max_weeks`` bounds the weeks loaded by this run.
     """
     start = ex.as_date(start_dt)
     end = ex.as_date(end_dt)
     spark = pitches.sparkSession
     progress_path = lake.path(namespace, f"_{table}_weeks_done")
-    done: set[date] = set()
+    done: dict[date, tuple[date, date]] = {}
     if lake.readable(progress_path):
         # One row per completed week: bounded by the length of the range.
-        done = {r[0] for r in spark.read.parquet(progress_path).select("week").distinct().collect()}
-    todo = [w for w in calendar_weeks(start, end) if w not in done]
+        rows = spark.read.parquet(progress_path).groupBy("week").agg(F.min("first_day"), F.max("last_day")).collect()
+        done = {week: (first, last) for week, first, last in rows}
+    wanted = {}
+    for week in calendar_weeks(start, end):
+        first, last = max(week, start), min(week + timedelta(days=6), end)
+        held = done.get(week)
+        if held is None or first < held[0] or last > held[1]:
+            wanted[week] = (min(first, held[0]), max(last, held[1])) if held else (first, last)
+    todo = list(wanted)
     if max_weeks is not None:
         todo, rest = todo[:max_weeks], len(todo) - max_weeks
     else:
@@ -165,8 +173,9 @@ def backfill_statcast(pitches: DataFrame, lake: Lake, start_dt: date | str, end_
     loaded: list[date] = []
     for i in range(0, len(todo), weeks_per_job):
         chunk = todo[i:i + weeks_per_job]
-        lo, hi = max(chunk[0], start), min(chunk[-1] + timedelta(days=6), end)
-        extract = ex.source_pitch_range(pitches, lo, hi)
+        # Finished weeks between those of the chunk are left alone.
+        extract = ex.source_pitch_range(pitches, wanted[chunk[0]][0], wanted[chunk[-1]][1]).where(
+            F.date_trunc("week", parse_ymd("game_date")).cast("date").isin(chunk))
         stamped = (stamp_lineage(conform_types(extract), SOURCE_STATCAST, None, as_of,
                                  season_from="game_date")
                    .withColumn("load_week", F.date_trunc("week", parse_ymd("game_date")).cast("date")))
@@ -174,7 +183,7 @@ def backfill_statcast(pitches: DataFrame, lake: Lake, start_dt: date | str, end_
         (stamped.hint("rebalance", "season", "load_week").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("season", "load_week").parquet(lake.path(namespace, table)))
-        spark.createDataFrame([(w,) for w in chunk], "week date").write.mode("append").parquet(progress_path)
+        spark.createDataFrame([(w, *wanted[w]) for w in chunk], "week date, first_day date, last_day date").write.mode("append").parquet(progress_path)
         loaded.extend(chunk)
     return BackfillProgress(loaded, max(rest, 0))
 

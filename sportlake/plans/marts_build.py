@@ -113,9 +113,10 @@ MLB_BUILD_ERROR_HOURS = 24.0 * 365
 
 
 def build_mlb_marts_run(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Build the baseball marts, checking freshness against the newest landed pitch."""
+    """Build the baseball marts, if the pitches are no staler than the other landed feeds allow."""
     land = Landing(spark, landing_dir)
-    newest = land.pitches.agg(F.max("landed_at")).first()[0]
+    newest = max(table.agg(F.max(column)).first()[0] for table, column in
+                 ((land.pitches, "landed_at"), (land.league_games, "landed_at"), (land.stats_pages, "fetched_at")))
     return build_mlb_marts(spark, land, run_dir(spark, "build_mlb_marts"), newest,
                            MLB_BUILD_WARN_HOURS, MLB_BUILD_ERROR_HOURS)
 

@@ -36,6 +36,14 @@ def latest_season(df: DataFrame) -> int:
     return int(df.agg(F.max("season")).first()[0])
 
 
+def latest_shared_season(land: Landing) -> int:
+    """The latest season that the pitches, season lines and schedules all have."""
+    pitched = land.pitches.select(F.year(parse_ymd("game_date")).alias("season"))
+    tables = (pitched, land.batting_lines, land.pitching_lines, land.team_games)
+    seasons = [{row.season for row in table.select("season").distinct().collect()} for table in tables]
+    return max(set.intersection(*seasons) - {None})
+
+
 def pitch_date_span(pitches: DataFrame) -> tuple[date, date]:
     """First and last readable game date of the pitch extract."""
     d = parse_ymd("game_date")
@@ -139,10 +147,10 @@ def publish_domain(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def refresh_domain(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The weekly refresh for the latest batting season and its calendar year of pitches."""
+    """The weekly refresh for the latest season in all four extracts and its calendar year of pitches."""
     land = Landing(spark, landing_dir)
     lake, serving = run_stores(spark, "refresh_domain")
-    season = latest_season(land.batting_lines)
+    season = latest_shared_season(land)
     return publish.refresh_mlb(land.pitches, land.batting_lines, land.pitching_lines, land.team_games,
                                mlb_team_codes(land.franchises), lake, serving, season,
                                date(season, 1, 1), date(season, 12, 31), RUN_CLOCK)
@@ -170,42 +178,3 @@ def refresh_nba(spark: SparkSession, landing_dir: str) -> DataFrame:
 def refresh_nhl(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Hockey refresh of the latest season."""
     return _refresh_league(spark, landing_dir, "nhl")
-
-
-def fetch_api_extracts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Fetch pitches per game date, season lines per season and schedules per team and season.
-
-    One request per date, season, or season and team, each run as its own
-    task of the request data source.  The landed extracts serve as the
-    archive the requests are answered from.  Returns the rows fetched per
-    request.
-    """
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    from sportlake.sources.fetch import fetch_requests
-
-    land = Landing(spark, landing_dir)
-    day = parse_ymd("game_date")
-    # The request lists are bounded by the calendar: days, seasons, teams.
-    dates = sorted(r[0].isoformat() for r in land.pitches.select(day.alias("d")).where("d IS NOT NULL")
-                   .distinct().collect())
-    seasons = sorted(r[0] for r in land.batting_lines.select("season")
-                     .union(land.pitching_lines.select("season"))
-                     .union(land.team_games.select("season")).distinct().collect())
-    teams = mlb_team_codes(land.franchises)
-    plan = {
-        "pitches": (land.pitches, [{"dataset": "pitches", "game_date": d} for d in dates]),
-        "batting_lines": (land.batting_lines, [{"dataset": "batting_lines", "season": s} for s in seasons]),
-        "pitching_lines": (land.pitching_lines, [{"dataset": "pitching_lines", "season": s} for s in seasons]),
-        "team_games": (land.team_games, [{"dataset": "team_games", "season": s, "team": t}
-                                         for s in seasons for t in teams]),
-    }
-    report = None
-    for dataset, (table, requests) in plan.items():
-        schema = StructType(table.schema.fields + [StructField("_request", StringType())])
-        fetched = fetch_requests(spark, schema, "sportlake.sources.fetch:archive_fetch", requests,
-                                 archive=landing_dir, request_column="_request")
-        counts = fetched.groupBy(F.col("_request").alias("request")).agg(F.count(F.lit(1)).alias("rows"))
-        part = counts.select(F.lit(dataset).alias("dataset"), "request", "rows")
-        report = part if report is None else report.unionByName(part)
-    return report

@@ -1,4 +1,7 @@
-WITH s AS (SELECT max(season) AS s FROM batting_lines),
+WITH s AS (
+  SELECT max(season) AS s FROM batting_lines
+  WHERE season IN (SELECT season FROM pitching_lines) AND season IN (SELECT season FROM team_games)
+    AND season IN (SELECT year(CAST(CASE WHEN regexp_full_match(trim(game_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(trim(game_date), '%Y-%m-%d') END AS DATE)) FROM pitches)),
 counts AS (
   SELECT 'statcast' AS "table", 1 AS ord, count(*) AS n FROM pitches
   WHERE year(CAST(CASE WHEN regexp_full_match(trim(game_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(trim(game_date), '%Y-%m-%d') END AS DATE)) = (SELECT s FROM s)

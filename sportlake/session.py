@@ -55,8 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
     Reads ``spark.checkpoint.dir``.  If the session has none, a fresh local
-    folder is created and registered, which is only right for single-machine
-    runs; a warning says so.
+    folder is created and registered on a single machine, with a warning; on a
+    cluster that is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
@@ -65,6 +65,8 @@ def shared_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sportlake-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     spark.sparkContext.setCheckpointDir(local)

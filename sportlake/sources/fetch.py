@@ -102,27 +102,3 @@ def fetch_requests(spark, schema: StructType, fetcher: str, requests: list[dict]
     for key, value in options.items():
         reader = reader.option(key, str(value))
     return reader.load()
-
-
-def archive_fetch(request: dict, options: dict):
-    """Serve a request from an archive of earlier responses (one Parquet file per dataset).
-
-    ``options["archive"]`` is the folder; the request names the ``dataset``
-    and its selection: a ``game_date`` (rows whose trimmed date text equals
-    it), or a ``season`` and, for schedules, a ``team``.  Only the row groups
-    that can hold the request are read.
-    """
-    import pyarrow.compute as pc
-    import pyarrow.parquet as pq
-
-    path = f"{options['archive'].rstrip('/')}/{request['dataset']}.parquet"
-    if "game_date" in request:
-        day = str(request["game_date"])
-        # Either the text starts with the date, or it starts with a space.
-        coarse = [[("game_date", ">=", day), ("game_date", "<=", day + "\uffff")], [("game_date", "<", "0")]]
-        table = pq.read_table(path, filters=coarse)
-        return table.filter(pc.equal(pc.utf8_trim(table["game_date"], " "), day))
-    filters = [("season", "=", int(request["season"]))]
-    if "team" in request:
-        filters.append(("team", "=", request["team"]))
-    return pq.read_table(path, filters=filters)

@@ -54,7 +54,7 @@ def split_leaderboard(leaderboard_csv: DataFrame, role: str) -> tuple[DataFrame,
     was not accepted.
     """
     rows = leaderboard_csv.where(F.col("role") == role)
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     headers = (rows.where(F.col("line_no") == 1)
                .select("extract_id", csv_fields(F.regexp_replace(text, "^\ufeff", "")).alias("_header")))
     data = (rows.where((F.col("line_no") > 1) & (text != ""))

@@ -52,7 +52,7 @@ def page_splits(pages: DataFrame) -> DataFrame:
     parsed = pages.select("page_id", "fetched_at",
                           F.from_json("body", BODY_SCHEMA).alias("_body"))
     return parsed.select("page_id", "fetched_at",
-                         F.posexplode(F.col("_body.stats")[0]["splits"]).alias("split_pos", "s"))
+                         F.posexplode(F.get("_body.stats", F.lit(0))["splits"]).alias("split_pos", "s"))
 
 
 def _split_identity():

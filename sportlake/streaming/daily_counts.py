@@ -1,90 +1,61 @@
-"""Streaming pitch counts per game day and home team, each day closing 15 days after it.
-
-Pitches arrive in landing order.  A pitch (game, at-bat, pitch number) counts
-for its game day and home team only if it lands before the start of the
-fifteenth day after the game; later arrivals are late and go to a side table.
-Repeated landings of a counted pitch never count again.
-
-The count is kept by ``applyInPandasWithState`` per (day, home team): the
-state holds the keys seen so far (at most one game's pitches), and an
-event-time timeout at the day's closing instant emits the final count once
-the watermark on the landing time passes it, then drops the state.  Both
-queries keep their progress in checkpoint folders, so they resume after a
-stop without losing or double-counting pitches.
+"""Pitch counts per game day and home team from a stream, each day closing 15 days after it.
+
+A pitch (game, at-bat, pitch number) counts for its game day and home team if
+its first landing is before the start of the fifteenth day after the game.
+The stream keeps a table of first landings, one row per pitch, in parts by game
+day.  It depends neither on the order in which rows arrive nor on how they fall
+into batches: a row can only move a first landing back, and nothing is dropped
+on arrival.  Once a day has closed, its count stays; an open day shows the
+pitches so far.  Pitches whose first landing came too late can be listed apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime, time, timedelta, timezone
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sportlake.functions.parse import parse_ymd
+from sportlake.operators.staging import PITCH_KEY
+from sportlake.sinks.versions import VersionedTable
+from sportlake.streaming.upsert import upsert_latest
 
 CLOSE_AFTER_DAYS = 15
-OUTPUT_SCHEMA = "game_date date, home_team string, pitches bigint"
-STATE_SCHEMA = "keys array<string>"
-
-
-def _close_ms(day) -> int:
-    start = datetime.combine(day, time(0), tzinfo=timezone.utc) + timedelta(days=CLOSE_AFTER_DAYS)
-    return int(start.timestamp() * 1000)
 
 
-def _count_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    day, home_team = key
-    if state.hasTimedOut:
-        (keys,) = state.get
-        state.remove()
-        yield pd.DataFrame({"game_date": [day], "home_team": [home_team], "pitches": [len(keys)]})
-        return
-    seen = set(state.get[0]) if state.exists else set()
-    for pdf in batches:
-        seen.update(pdf["pitch_key"].tolist())
-    state.update((sorted(seen),))
-    state.setTimeoutTimestamp(_close_ms(day))
+def merge_landings_batch(batch: DataFrame, table_path: str) -> None:
+    """Bring the first landings up to date; rows without a readable game date are left out."""
+    landed = batch.select(*PITCH_KEY, parse_ymd("game_date").alias("game_day"), "home_team", "landed_at")
+    upsert_latest(landed.where("game_day is not null"), table_path, [*PITCH_KEY, "game_day", "home_team"],
+                  [F.col("landed_at").asc_nulls_last()], part_by="game_day", prune_column="game_pk")
 
 
-def prepare(pitch_stream: DataFrame) -> DataFrame:
-    """Arrivals with their event day, closing instant and an on-time flag."""
-    day = parse_ymd("game_date")
-    arrived = pitch_stream.withColumn("arrived_at", F.col("landed_at").cast("timestamp"))
-    return (arrived.withWatermark("arrived_at", "0 seconds")
-            .withColumn("game_day", day)
-            .where(F.col("game_day").isNotNull())
-            .withColumn("closes_at", F.date_add("game_day", CLOSE_AFTER_DAYS).cast("timestamp"))
-            .withColumn("on_time", F.col("arrived_at") < F.col("closes_at")))
+def _landings(spark: SparkSession, table_path: str) -> DataFrame:
+    rows = VersionedTable(spark, table_path).read()
+    if rows is None:
+        rows = spark.createDataFrame([], "game_pk long, at_bat_number int, pitch_number int, game_day date, "
+                                         "home_team string, landed_at timestamp_ntz")
+    closes = F.date_add("game_day", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
+    return rows.withColumn("closes_at", closes).withColumn(
+        "on_time", F.coalesce(F.col("landed_at").cast("timestamp_ntz") < closes, F.lit(False)))
 
 
-def daily_counts(pitch_stream: DataFrame) -> DataFrame:
-    """Closed days' counts of on-time pitches (append output)."""
-    on_time = prepare(pitch_stream).where("on_time").select(
-        "game_day", "home_team", "arrived_at",
-        F.concat_ws(":", "game_pk", "at_bat_number", "pitch_number").alias("pitch_key"))
-    return on_time.groupBy("game_day", "home_team").applyInPandasWithState(
-        _count_day, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+def daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """``(game_date, home_team, pitches)`` of every day with a pitch that was on time."""
+    return (_landings(spark, table_path).where("on_time").groupBy(F.col("game_day").alias("game_date"), "home_team")
+            .agg(F.count("*").alias("pitches")))
 
 
-def late_arrivals(pitch_stream: DataFrame) -> DataFrame:
-    """Arrivals that landed after their day had closed."""
-    return prepare(pitch_stream).where(~F.col("on_time")).select(
-        "game_pk", "at_bat_number", "pitch_number", "game_day", "home_team", "landed_at", "closes_at")
+def late_pitches(spark: SparkSession, table_path: str) -> DataFrame:
+    """Pitches never counted, as they first landed after their day had closed."""
+    return _landings(spark, table_path).where("not on_time").drop("on_time")
 
 
-def start_daily_counts(counts_stream: DataFrame, late_stream: DataFrame, counts_path: str,
-                       late_path: str, checkpoint_root: str,
-                       available_now: bool = True) -> list[StreamingQuery]:
-    """Start the count and the late-arrival queries, each with its own checkpoint."""
-    queries = []
-    for df, path, name in ((daily_counts(counts_stream), counts_path, "counts"),
-                           (late_arrivals(late_stream), late_path, "late")):
-        writer = (df.writeStream.format("parquet").option("path", path)
-                  .option("checkpointLocation", f"{checkpoint_root}/{name}").outputMode("append"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
-    return queries
+def start_first_landings(pitch_stream: DataFrame, table_path: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Start the stream; ``available_now`` processes what has arrived and stops."""
+    writer = (pitch_stream.writeStream
+              .foreachBatch(lambda batch, _epoch: merge_landings_batch(batch, table_path))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -3,9 +3,9 @@
 Each micro-batch is conformed (NaN becomes null), stamped with lineage (the
 batch clock, the pitch-feed source label and the season of the game date)
 and merged into the bronze table by pitch key, a key's row being replaced only
-by a later landing.  The table is partitioned by season and, below it, by game
-day, so a batch (a week of landings and a few late ones) rewrites only the
-days it reaches rather than whole seasons.  Progress lives in the query's
+by a later landing.  The table is kept in parts by game day, so a batch (a week
+of landings and a few late ones) rewrites only the days it reaches; rows without
+a readable date are spread over parts of their own.  Progress lives in the query's
 checkpoint folder; the merge is idempotent, so a batch replayed after a
 failure changes nothing.
 """
@@ -21,23 +21,21 @@ from sportlake.functions.lineage import stamp_lineage
 from sportlake.functions.parse import parse_ymd
 from sportlake.operators.staging import PITCH_KEY
 from sportlake.plans.ingest import SOURCE_STATCAST
+from sportlake.sinks.versions import VersionedTable
 from sportlake.streaming.upsert import upsert_latest
 
 
-PARTITIONS = ("season", "game_day")
-
-
 def merge_pitch_batch(batch: DataFrame, table_path: str) -> None:
     """Stamp one batch of landed pitch rows and merge it into the bronze table."""
     stamped = (stamp_lineage(conform_types(batch), SOURCE_STATCAST, None, season_from="game_date")
                .withColumn("game_day", parse_ymd("game_date")))
     upsert_latest(stamped, table_path, PITCH_KEY, [F.col("landed_at").desc()],
-                  partition_by=PARTITIONS, prune_column="game_pk")
+                  part_by="game_day", prune_column="game_pk")
 
 
 def read_pitch_bronze(spark, table_path: str) -> DataFrame:
-    """The bronze table without its day partition column."""
-    return spark.read.parquet(table_path).drop("game_day")
+    """The bronze table without the day that its parts go by."""
+    return VersionedTable(spark, table_path).read().drop("game_day")
 
 
 def start_pitch_bronze(pitch_stream: DataFrame, table_path: str, checkpoint: str,

@@ -1,77 +1,59 @@
-"""Keyed "latest wins" upserts into a Parquet table, for streaming micro-batches.
-
-Without a transactional table format, an upsert rewrites the partitions it
-touches: the batch is reduced to its newest row per key, the current rows of
-the touched partitions are added, the newest row per key is kept, and the
-result is materialized through a reliable checkpoint (cutting the plan's read
-of the table) before it replaces those partitions.  Keys are compared with
-null-safe equality.  Replaying a batch gives the same table, so a stream that
-restarts from its checkpoint after a failure neither loses nor doubles rows.
-
-Touched partitions are those of the batch rows plus those currently holding
-one of the batch's keys (a key whose partition value changed between
-landings).  Finding the latter reads only the key and partition columns, and
-``prune_column`` (a column whose batch range bounds where its keys can be,
-such as a game id) lets Parquet skip row groups outside the batch's range.
-With a table format that supports ``MERGE INTO``, the same batches would be
-merged in place instead.
+"""Keyed "first under an order wins" upserts into a table, for streaming micro-batches.
+
+The batch is reduced to one row per key, the current rows of the parts it
+touches are added, and the winning row per key is kept.  The result becomes a
+new version of these parts in one step (see :mod:`sportlake.sinks.versions`),
+so a write that fails loses nothing, and a batch replayed after a failure gives
+the same table.  Keys are compared with null-safe equality.
+
+Touched parts are those of the batch's rows and those that hold one of its
+keys now: a key whose part changes between landings leaves its old one.
+``prune_column``, such as a game id, bounds where the batch's keys can be, so
+Parquet skips the row groups outside.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sportlake.operators.staging import latest_per_key
+from sportlake.sinks.versions import VersionedTable
 
-
-def _current(batch: DataFrame, path: str) -> DataFrame | None:
-    try:
-        df = batch.sparkSession.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
+#: Parts that share the rows without a value to deal them by.
+UNDATED_PARTS = 64
 
 
-def _partition_filter(parts: Sequence[str], touched: list[tuple]) -> Column:
-    """True for rows of the touched partitions (null partition values included)."""
-    cond = F.lit(False)
-    for values in touched:
-        one = F.lit(True)
-        for name, value in zip(parts, values):
-            one = one & F.col(name).eqNullSafe(F.lit(value))
-        cond = cond | one
-    return cond
+def part_of(column: str, keys: Sequence[str]) -> Column:
+    """Name of a row's part: the column's value, or a hash of the keys where it is null."""
+    spread = F.concat(F.lit("none-"), F.pmod(F.xxhash64(*keys), F.lit(UNDATED_PARTS)).cast("string"))
+    return F.coalesce(F.col(column).cast("string"), spread)
 
 
 def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[Column],
-                  partition_by: Sequence[str] = (), prune_column: str | None = None) -> None:
+                  part_by: str | None = None, prune_column: str | None = None) -> None:
     """Merge ``batch`` into the table at ``path``; per key the row first under ``order`` wins."""
-    keys, parts = list(keys), list(partition_by)
-    newest = latest_per_key(batch, keys, list(order))
-    current = _current(batch, path)
-    cols = batch.columns
-    if current is None:
-        merged = newest
-    elif not parts:
-        merged = latest_per_key(current.select(*cols).unionByName(newest), keys, list(order))
-    else:
-        candidates = current.select(*keys, *parts)
+    keys, table = list(keys), VersionedTable(batch.sparkSession, path)
+    newest, current = latest_per_key(batch, keys, list(order)), table.read()
+    if part_by is None:
+        rows = newest if current is None else current.select(*batch.columns).unionByName(newest)
+        table.replace(latest_per_key(rows, keys, list(order)))
+        return
+    part = part_of(part_by, keys)
+    # One name per touched part: bounded by the days that a batch reaches.
+    reached = newest.select(part.alias("part"))
+    if current is not None:
+        held = current
         if prune_column is not None:
-            lo, hi = newest.agg(F.min(prune_column), F.max(prune_column)).first()
-            candidates = candidates.where(F.col(prune_column).between(lo, hi))
-        holding = candidates.join(newest.select(*keys).distinct(), keys, "left_semi")
-        # One row per touched partition: bounded by the partitions a batch reaches.
-        touched = [tuple(r) for r in newest.select(*parts).union(holding.select(*parts))
-                   .distinct().collect()]
-        kept = current.where(_partition_filter(parts, touched)).select(*cols)
-        merged = latest_per_key(kept.unionByName(newest), keys, list(order))
-    materialized = merged.checkpoint()
-    writer = materialized.write.mode("overwrite")
-    if parts:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
-    writer.parquet(path)
+            low, high = newest.agg(F.min(prune_column), F.max(prune_column)).first()
+            held = held.where(F.col(prune_column).between(low, high) | F.col(prune_column).isNull())
+        same = [F.col(f"_new.{k}").eqNullSafe(F.col(f"_old.{k}")) for k in keys]
+        holding = held.select(*keys, part.alias("part")).alias("_old").join(
+            newest.select(*keys).alias("_new"), same, "left_semi")
+        reached = reached.union(holding.select("part"))
+    touched = [row.part for row in reached.distinct().collect()]
+    before = table.read(touched) if touched else None
+    rows = newest if before is None else before.select(*batch.columns).unionByName(newest)
+    table.replace(latest_per_key(rows, keys, list(order)).withColumn("_part", part), touched, "_part")
