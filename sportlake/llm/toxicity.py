@@ -33,6 +33,11 @@ RATE = 0.05
 SMOOTHING = 5
 
 
+def bare(word: bytes) -> bytes:
+    """The word without punctuation around it, unless it is nothing else."""
+    return word.strip(b".,;:!?()\"'") or word
+
+
 def subwords(word: bytes) -> list[int]:
     """Buckets of the character n-grams of three to five letters, and of the whole word."""
     letters = f"<{word.decode('utf-8', 'replace')}>"
@@ -74,7 +79,7 @@ def train_toxicity(labelled: DataFrame, most_documents: int = 1500, longest_text
     order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "text"]
     rows = [row for label in (0, 1) for row in
             usable.where(F.col("toxic") == label).orderBy(*order).limit(most_documents).select("text", "toxic").collect()]
-    return fit([(row.text.encode().lower().split(), row.toxic) for row in rows], epochs, dimensions, seed)
+    return fit([([*map(bare, row.text.encode().lower().split())], row.toxic) for row in rows], epochs, dimensions, seed)
 
 
 def fit(texts: list[tuple[list[bytes], int]], epochs: int, dimensions: int, seed: int) -> ToxicityModel:
@@ -139,7 +144,8 @@ class _WordShares(dict):
     def __missing__(self, word: bytes) -> float:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        share = self[word] = self.model.word(word)
+        core = bare(word)
+        share = self[word] = self.model.word(word) if core == word else self[core]
         return share
 
 
