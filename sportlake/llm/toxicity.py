@@ -57,9 +57,6 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def word(self, word: bytes) -> float:
-        return float(self.weights[subwords(word)].mean())
-
 
 def _averages(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     sizes = np.diff(np.append(starts, len(values)))
@@ -139,13 +136,18 @@ def fit(texts: list[tuple[list[bytes], int]], epochs: int, dimensions: int, seed
 class _WordShares(dict):
     def __init__(self, model: ToxicityModel) -> None:
         super().__init__()
-        self.model = model
+        self.weights = model.weights.tolist()
 
     def __missing__(self, word: bytes) -> float:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         core = bare(word)
-        share = self[word] = self.model.word(word) if core == word else self[core]
+        if core == word:
+            bag = subwords(word)
+            share = sum(map(self.weights.__getitem__, bag)) / len(bag)
+        else:
+            share = self[core]
+        self[word] = share
         return share
 
 
