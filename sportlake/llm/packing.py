@@ -11,7 +11,9 @@ documents at the sequence borders without moving any row.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,22 +42,22 @@ class WordTokens(dict):
         """Know only the end token, under a key that no word can have."""
         self.clear()
         self[b"\n"] = 0
-        self.ids, self.ends = [self.end], [0, 1]
+        self.ids, self.ends = array("I", [self.end]), array("q", [0, 1])
 
     def __missing__(self, word: bytes) -> int:
         found = self._ids(word)
         number = self[word] = len(self.ends) - 1
-        self.ids += found
+        self.ids.extend(found)
         self.ends.append(len(self.ids))
         return number
 
-    def _ids(self, word: bytes) -> list[int]:
+    def _ids(self, word: bytes) -> list[int] | array:
         # A letters-only word and a full stop or comma after it are separate tokens, and share other words' ids.
         if len(word) > 1 and word[-1:] in (b",", b".") and word[:-1].decode("utf-8", "replace").isalpha():
             return self._known(word[:-1]) + self._known(word[-1:])
         return self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
 
-    def _known(self, word: bytes) -> list[int]:
+    def _known(self, word: bytes) -> array:
         number = self[word]
         return self.ids[self.ends[number]:self.ends[number + 1]]
 
@@ -69,13 +71,19 @@ class WordTokens(dict):
             words.append(b"\n")
             numbers.append(np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words)))
         which = np.concatenate(numbers)
-        ids, ends = np.array(self.ids, dtype=np.uint32), np.array(self.ends)
+        ids, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)
         sizes = (ends[1:] - ends[:-1])[which]
         after = np.cumsum(sizes)
         places = np.arange(after[-1]) + np.repeat(ends[which] - (after - sizes), sizes)
         return ids[places], np.diff(after[np.cumsum([len(n) for n in numbers]) - 1], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str, end: int) -> WordTokens:
+    """The words that this process has tokenised; a Python worker keeps them from task to task."""
+    return WordTokens(path, end)
+
+
 def _binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """An Arrow column whose rows take ``sizes`` values each."""
     ends = np.concatenate([[0], np.cumsum(sizes)]) * values.itemsize
@@ -88,7 +96,7 @@ def _tokenised(documents: DataFrame, tokenizer: str, end: int) -> DataFrame:
     schema = "doc_id long, tokens long, part int, before long, ids binary"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, before, part = WordTokens(tokenizer, end), 0, TaskContext.get().partitionId()
+        words, before, part = word_tokens(tokenizer, end), 0, TaskContext.get().partitionId()
         # Sixteen bits hold every id of a vocabulary of up to 65,536.
         kind = "<u2" if words.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         for batch in slices(batches, "text", 4 << 20):
