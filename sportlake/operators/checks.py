@@ -96,23 +96,32 @@ def reconcile_counts(sources: Mapping[str, DataFrame], targets: Mapping[str, Dat
     return out.withColumn("ok", F.abs("diff") <= tolerance)
 
 
+def row_counts_by_hash(df: DataFrame) -> DataFrame:
+    """``(h1, h2, n)``: how often each row occurs, the row given by 128 bits of hash.
+
+    Hashes skip nulls, so the places of a row's nulls are hashed too.
+    """
+    nulls = [F.col(c).isNull() for c in df.columns]
+    return df.select(F.xxhash64(*df.columns, *nulls).alias("h1"),
+                     F.xxhash64(F.lit("second"), *nulls, *df.columns).alias("h2")).groupBy("h1", "h2").agg(
+                         F.count(F.lit(1)).alias("n"))
+
+
 def compare_copies(spark: SparkSession, first: Mapping[str, DataFrame],
                    second: Mapping[str, DataFrame]) -> DataFrame:
-    """Multiset comparison of two copies of each table.
+    """Multiset comparison of two copies of each table, given as :func:`row_counts_by_hash`.
 
     ``only_first`` counts rows of the first copy not matched in the second
     (a row repeated n times counts n times) and ``only_second`` the reverse.
     """
     parts = []
     for name, a in first.items():
-        b = second[name]
-        cols = a.columns
-        b = b.select(*cols)
-        counts = (a.select(F.lit(1).alias("_a"), F.lit(0).alias("_b"), *cols)
-                  .unionByName(b.select(F.lit(0).alias("_a"), F.lit(1).alias("_b"), *cols)))
+        none = F.lit(0).cast("long")
+        counts = (a.select("h1", "h2", F.col("n").alias("_a"), none.alias("_b"))
+                  .unionByName(second[name].select("h1", "h2", none.alias("_a"), F.col("n").alias("_b"))))
         # Group identical rows once; per group the unmatched copies are the
         # difference of the two multiplicities.
-        per_row = counts.groupBy(*cols).agg(F.sum("_a").alias("na"), F.sum("_b").alias("nb"))
+        per_row = counts.groupBy("h1", "h2").agg(F.sum("_a").alias("na"), F.sum("_b").alias("nb"))
         parts.append(per_row.agg(
             F.sum("na").alias("rows_first"), F.sum("nb").alias("rows_second"),
             F.sum(F.greatest(F.col("na") - F.col("nb"), F.lit(0))).alias("only_first"),
@@ -124,19 +133,25 @@ def compare_copies(spark: SparkSession, first: Mapping[str, DataFrame],
     return out.withColumn("ok", (F.col("only_first") == 0) & (F.col("only_second") == 0))
 
 
+def team_list(franchises: DataFrame, expected: int = 30) -> DataFrame:
+    """The baseball franchises; raises unless they are ``expected`` distinct three-letter codes."""
+    listed = franchises.where(F.col("sport") == "mlb")
+    code = F.col("abbreviation")
+    stats = listed.agg(F.count_distinct(code).alias("n"), F.count_if(~code.rlike("^[A-Z]{3}$")).alias("bad"),
+                       F.count(F.lit(1)).alias("rows")).first()
+    if stats["n"] != expected or stats["bad"] or stats["rows"] != expected:
+        raise ValueError(f"team list must hold {expected} distinct three-letter codes, "
+                         f"found {stats['n']} distinct of {stats['rows']}")
+    return listed
+
+
 def check_team_codes(team_games: DataFrame, franchises: DataFrame, expected: int = 30) -> DataFrame:
     """Schedule team codes missing from the franchise list, and listed teams never used.
 
     The list is the baseball franchises; it must hold ``expected`` distinct
     three-letter codes or the check raises.
     """
-    listed = franchises.where(F.col("sport") == "mlb").select(F.col("abbreviation").alias("code"))
-    stats = listed.agg(F.count_distinct("code").alias("n"),
-                       F.count_if(~F.col("code").rlike("^[A-Z]{3}$")).alias("bad"),
-                       F.count(F.lit(1)).alias("rows")).first()
-    if stats["n"] != expected or stats["bad"] or stats["rows"] != expected:
-        raise ValueError(f"team list must hold {expected} distinct three-letter codes, "
-                         f"found {stats['n']} distinct of {stats['rows']}")
+    listed = team_list(franchises, expected).select(F.col("abbreviation").alias("code"))
     used = team_games.select(F.explode(F.array_distinct(F.array("team", "Opp"))).alias("code"),
                              F.col("team").alias("_team"))
     per_code = used.where(F.col("code").isNotNull()).groupBy("code").agg(

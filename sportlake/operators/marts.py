@@ -331,13 +331,6 @@ def dim_nfl_players(stg_rosters: DataFrame) -> DataFrame:
                       "first_season", "last_season", "seasons")
 
 
-def _mode(df: DataFrame, value: str) -> DataFrame:
-    """Per player, the most frequent non-null value; ties to the smallest."""
-    counts = df.where(F.col(value).isNotNull()).groupBy("player_id", value).count()
-    return counts.groupBy("player_id").agg(
-        F.min_by(value, F.struct(-F.col("count"), F.col(value))).alias(value))
-
-
 def dim_league_players(stg_player_games: DataFrame, stg_league_games: DataFrame, sport: str) -> DataFrame:
     """One row per basketball or hockey player: usual name and position, latest team.
 
@@ -348,12 +341,11 @@ def dim_league_players(stg_player_games: DataFrame, stg_league_games: DataFrame,
     dates = stg_league_games.select("game_id", "game_date")
     dated = games.join(dates, "game_id", "left")
     latest = F.struct(F.col("game_date").isNotNull(), F.col("game_date"), F.col("game_id"))
-    base = dated.groupBy("player_id").agg(
+    # The usual value is the most frequent one that is not null, ties to the smallest.
+    return dated.groupBy("player_id").agg(
+        F.mode("player_name", True).alias("player_name"),
+        F.mode("position", True).alias("position"),
         F.max_by("team", latest).alias("team"),
         F.min("season").alias("first_season"),
         F.max("season").alias("last_season"),
         F.count_distinct("game_id").alias("games"))
-    return (base.join(_mode(games, "player_name"), "player_id", "left")
-            .join(_mode(games, "position"), "player_id", "left")
-            .select("player_id", "player_name", "position", "team", "first_season",
-                    "last_season", "games"))

@@ -106,13 +106,11 @@ def statcast_batting_season(dedup: DataFrame) -> DataFrame:
 def pitches_with_names(dedup: DataFrame, dim_players: DataFrame, franchises: DataFrame) -> DataFrame:
     """Pitches with pitcher, batter and both franchise names attached.
 
-    The player dimension is joined without a forced broadcast: adaptive
-    execution broadcasts it when its measured size is small, and otherwise
-    splits the partition of a pitcher who throws a large share of pitches.
-    The franchise list is a small reference table and is broadcast after a
-    size check.
+    Player names and the franchise list are broadcast after a size check.
+    Should the names outgrow it, adaptive execution splits the partition of a
+    pitcher who throws a large share of pitches.
     """
-    names = dim_players.select("player_id", "player_name")
+    names = bounded_broadcast(dim_players.select("player_id", "player_name"))
     pitcher_names = names.select(F.col("player_id").alias("pitcher"),
                                  F.col("player_name").alias("pitcher_name"))
     batter_names = names.select(F.col("player_id").alias("batter"),

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sportlake.operators import marts, pitching, staging
+from sportlake.operators.checks import team_list
 from sportlake.plans.landing import Landing
+from sportlake.plans.marts_build import build_daily_schedule
+from sportlake.session import run_dir
 
 
 def _staged_lines(land: Landing) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +53,7 @@ def dedupe_pitches(spark: SparkSession, landing_dir: str) -> DataFrame:
 def attach_team_seed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Schedule rows with team and opponent franchise attributes."""
     land = Landing(spark, landing_dir)
-    return marts.attach_team_seed(staging.stage_schedules(land.team_games), land.franchises)
+    return marts.attach_team_seed(staging.stage_schedules(land.team_games), team_list(land.franchises))
 
 
 # -------------------------------------------------------------------- marts
@@ -94,10 +97,11 @@ def mlb_standings(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def fct_daily_schedule(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """All games of the four leagues in one table."""
+    """All games of the four leagues, saved as one tested mart table."""
     land = Landing(spark, landing_dir)
-    return marts.fct_daily_schedule(staging.stage_schedules(land.team_games),
-                                    staging.stage_league_games(land.league_games))
+    schedule = marts.fct_daily_schedule(staging.stage_schedules(land.team_games),
+                                        staging.stage_league_games(land.league_games))
+    return build_daily_schedule(spark, schedule, f"{run_dir(spark, 'fct_daily_schedule')}/schedule")
 
 
 # ---------------------------------------------------------- pitch analytics
@@ -135,8 +139,11 @@ def pitches_with_names(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Pitches with player and franchise names."""
     land = Landing(spark, landing_dir)
     bat, pit = _staged_lines(land)
-    return pitching.pitches_with_names(staging.dedupe_pitches(land.pitches),
-                                       marts.dim_mlb_players(bat, pit), land.franchises)
+    # Both the pitcher's and the batter's name come from the dimension, which is computed once.
+    path = f"{run_dir(spark, 'pitches_with_names')}/players"
+    marts.dim_mlb_players(bat, pit).write.parquet(path)
+    return pitching.pitches_with_names(staging.dedupe_pitches(land.pitches), spark.read.parquet(path),
+                                       land.franchises)
 
 
 def approx_release_speed_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:

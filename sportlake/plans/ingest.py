@@ -21,6 +21,7 @@ from sportlake.functions.conform import conform_types
 from sportlake.functions.lineage import stamp_lineage
 from sportlake.functions.parse import parse_ymd
 from sportlake.sinks.bronze import Lake, WriteResult
+from sportlake.sinks.versions import VersionedTable
 from sportlake.sources import extracts as ex
 
 # Upstream dataset labels written to the ``source`` lineage column.
@@ -141,8 +142,8 @@ def backfill_statcast(pitches: DataFrame, lake: Lake, start_dt: date | str, end_
                       max_weeks: int | None = None) -> BackfillProgress:
     """Load pitch rows of a long range week by week, resumable after a stop.
 
-    The table is partitioned by ``season`` and then by ``load_week`` (the
-    Monday of the calendar week), so a week can be replaced on its own.
+    Each calendar week is a part of the table, named by its Monday, so a week
+    can be replaced on its own.
     Completed weeks are appended to a progress table next to it after their
     rows are committed, each with the dates it was loaded for.  A restart skips
     them, a week that was being written when the job stopped is written again,
@@ -180,17 +181,15 @@ def backfill_statcast(pitches: DataFrame, lake: Lake, start_dt: date | str, end_
                                  season_from="game_date")
                    .withColumn("load_week", F.date_trunc("week", parse_ymd("game_date")).cast("date")))
         lake.create_namespace(namespace)
-        (stamped.hint("rebalance", "season", "load_week").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season", "load_week").parquet(lake.path(namespace, table)))
+        VersionedTable(spark, lake.path(namespace, table)).replace(stamped, [str(week) for week in chunk], "load_week")
         spark.createDataFrame([(w, *wanted[w]) for w in chunk], "week date, first_day date, last_day date").write.mode("append").parquet(progress_path)
         loaded.extend(chunk)
     return BackfillProgress(loaded, max(rest, 0))
 
 
 def read_backfill(lake: Lake, namespace: str = MLB_NAMESPACE, table: str = "statcast") -> DataFrame:
-    """The backfilled table without its week partition column."""
-    return lake.read(namespace, table).drop("load_week")
+    """The backfilled table."""
+    return lake.read(namespace, table)
 
 
 # ------------------------------------------------- expected-stats downloads

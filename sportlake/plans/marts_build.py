@@ -75,7 +75,7 @@ def build_mlb_marts(spark: SparkSession, land: Landing, root: str, as_of: dateti
     bat = b.view("stg_mlb_batting", staging.stage_batting(land.batting_lines, land.franchises))
     pit = b.view("stg_mlb_pitching", staging.stage_pitching(land.pitching_lines, land.franchises))
     b.view("stg_mlb_schedules", staging.stage_schedules(land.team_games))
-    b.seed("mlb_teams", marts.mlb_teams(land.franchises), ["team"])
+    b.seed("mlb_teams", marts.mlb_teams(checks.team_list(land.franchises)), ["team"])
     b.table("dim_mlb_players", marts.dim_mlb_players(bat, pit), ["player_id"])
     b.table("fct_mlb_batting_season", marts.fct_mlb_batting_season(bat), ["player_id", "season"])
     b.table("fct_mlb_pitching_season", marts.fct_mlb_pitching_season(pit), ["player_id", "season"])
@@ -107,6 +107,22 @@ def build_league_marts(spark: SparkSession, land: Landing, root: str) -> DataFra
     return b.finish()
 
 
+def build_daily_schedule(spark: SparkSession, schedule: DataFrame, path: str) -> DataFrame:
+    """Save the daily schedule as a mart table and test it; returns the saved table.
+
+    Raises when a game lacks its date, sport or a team, or has a sport other than the four leagues'.
+    """
+    schedule.write.parquet(path)
+    saved = spark.read.parquet(path)
+    needed = ("game_date", "sport", "home_team", "away_team")
+    found = saved.agg(*[F.count_if(F.col(c).isNull()).alias(f"{c} is null") for c in needed],
+                      F.count_if(~F.col("sport").isin(*marts.SPORTS)).alias("unknown sport")).first().asDict()
+    failed = {test: rows for test, rows in found.items() if rows}
+    if failed:
+        raise RuntimeError(f"daily schedule fails its tests: {failed}")
+    return saved
+
+
 # Freshness bounds of the scheduled baseball build, in hours.
 MLB_BUILD_WARN_HOURS = 24.0 * 30
 MLB_BUILD_ERROR_HOURS = 24.0 * 365

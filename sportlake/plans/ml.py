@@ -1,7 +1,7 @@
 """Strikeout-projection and game-winner model runs over a landing folder.
 
-Each run saves its feature table, model and run row under a new folder of the
-session's shared folder.
+Each run saves its feature table and model under a new folder of the session's
+shared folder, and adds its row to the run table that all runs of a model share.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sportlake.operators import features as feat
 from sportlake.operators import marts, models, staging
 from sportlake.plans.landing import Landing
-from sportlake.session import run_dir
+from sportlake.session import run_dir, shared_dir
 
 LABEL = "strikeouts"
 R2_THRESHOLD = 0.3
@@ -38,6 +38,18 @@ def _saved(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def run_table(spark: SparkSession, model: str) -> str:
+    """Path of the table with one row for each run of ``model``."""
+    return f"{shared_dir(spark)}/model_runs/{model}"
+
+
+def _logged(spark: SparkSession, model: str, row: dict, schema: str) -> DataFrame:
+    """Add ``row`` to the model's run table; returns that row as stored."""
+    path = run_table(spark, model)
+    models.append_run(spark, path, row, schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("run_id") == row["run_id"])
+
+
 def _usable_lag_rows(lag: DataFrame) -> DataFrame:
     return lag.where(F.col("prev_outs") > 0)
 
@@ -70,7 +82,7 @@ def train_strikeout_model(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _strikeout_run(spark: SparkSession, landing_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
-    """Train with the defaults, evaluate, append the run row; returns (metrics, run table)."""
+    """Train with the defaults, evaluate, append the run row; returns (metrics, run row)."""
     root = run_dir(spark, job)
     trained = _train_strikeouts(spark, landing_dir, root)
     pred = _saved(trained.predictions, f"{root}/predictions")
@@ -78,13 +90,13 @@ def _strikeout_run(spark: SparkSession, landing_dir: str, job: str) -> tuple[Dat
     metrics = models.regression_metrics(pred, LABEL, R2_THRESHOLD)
     m = metrics.first()
     p = trained.params
-    models.append_run(spark, f"{root}/runs", {
+    logged = _logged(spark, "strikeouts", {
         "run_id": models.new_run_id(),
         "model_path": f"{root}/model" if trained.model is not None else None,
         "n_trees": p.n_trees, "max_depth": p.max_depth, "learning_rate": p.learning_rate,
         "n_train": trained.n_train, "n_test": trained.n_test, "rmse": m["rmse"], "mae": m["mae"],
         "r2": m["r2"], "quality": m["quality"]}, RUN_SCHEMA)
-    return metrics, spark.read.parquet(f"{root}/runs")
+    return metrics, logged
 
 
 def evaluate_regression(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -161,17 +173,17 @@ def _winner_run(spark: SparkSession, landing_dir: str, job: str) -> tuple[DataFr
     pred = _saved(trained.predictions, f"{root}/predictions")
     trained.release()
     m = models.classification_metrics(pred, "home_win", AUC_THRESHOLD).first()
-    models.append_run(spark, f"{root}/runs", {
+    logged = _logged(spark, "game_winner", {
         "run_id": models.new_run_id(),
         "model_path": f"{root}/model" if trained.model is not None else None, "n_train": trained.n_train,
         "n_test": trained.n_test, "accuracy": m["accuracy"], "precision": m["precision"],
         "recall": m["recall"], "auc": m["auc"], "quality": m["quality"]}, WINNER_RUN_SCHEMA)
-    return spark.read.parquet(f"{root}/runs"), root
+    return logged, root
 
 
 def evaluate_classification(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Metrics of the winner model's held-out predictions, logged as a run."""
-    runs, root = _winner_run(spark, landing_dir, "evaluate_classification")
+    _, root = _winner_run(spark, landing_dir, "evaluate_classification")
     pred = spark.read.parquet(f"{root}/predictions")
     return models.classification_metrics(pred, "home_win", AUC_THRESHOLD)
 

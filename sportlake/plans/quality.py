@@ -50,9 +50,20 @@ def check_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def check_lineage(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Lineage columns and their nulls in each bronze table."""
-    lake, _ = _whole_domain(spark, landing_dir, "check_lineage")
-    return checks.check_lineage(spark, _bronze(lake))
+    """Lineage columns and their nulls in each bronze table; raises if a published copy differs in them."""
+    lake, serving = _whole_domain(spark, landing_dir, "check_lineage")
+    publish.publish_domain(lake, serving)
+    return same_lineage(spark, _bronze(lake), {t: serving.read("raw_mlb", t) for t in publish.MLB_TABLES})
+
+
+def same_lineage(spark: SparkSession, bronze: dict[str, DataFrame], copies: dict[str, DataFrame]) -> DataFrame:
+    """The lineage report of ``bronze``, which that of its published ``copies`` must equal."""
+    # Three rows a table.
+    report, published = (checks.check_lineage(spark, tables).collect() for tables in (bronze, copies))
+    lost = set(report) ^ set(published)
+    if lost:
+        raise RuntimeError(f"published copies differ in lineage: {sorted({(r.table, r.column) for r in lost})}")
+    return spark.createDataFrame(report, "table string, column string, present boolean, nulls bigint, ok boolean")
 
 
 def check_partitions(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -73,10 +84,10 @@ def check_idempotent(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Publish twice and compare the serving tables as multisets of rows."""
     lake, serving = _whole_domain(spark, landing_dir, "check_idempotent")
     publish.publish_domain(lake, serving)
-    # Keep the first copies: the second publish replaces the serving tables.
-    first = {t: serving.read("raw_mlb", t).checkpoint() for t in publish.MLB_TABLES}
+    # Frames read before the second publish stay on the first version of each table.
+    first = {t: checks.row_counts_by_hash(serving.read("raw_mlb", t)) for t in publish.MLB_TABLES}
     publish.publish_domain(lake, serving)
-    second = {t: serving.read("raw_mlb", t) for t in publish.MLB_TABLES}
+    second = {t: checks.row_counts_by_hash(serving.read("raw_mlb", t)) for t in publish.MLB_TABLES}
     return checks.compare_copies(spark, first, second)
 
 

@@ -11,10 +11,9 @@ Two write modes:
 * ``seasons`` replaces only the season partitions present in the frame, which
   makes per-season backfills rerunnable.
 
-An empty frame writes nothing and the old table survives; the caller is told
-the dataset was skipped.  A Parquet overwrite is not atomic: a reader during
-the write can see a partial table, and a failed write can leave one behind.
-Rerunning the write repairs it.
+An empty frame changes nothing and the old table survives; the caller is told
+the dataset was skipped.  A write makes a new version that readers switch to in
+one step (see :mod:`sportlake.sinks.versions`), so a failed one loses no rows.
 """
 
 from __future__ import annotations
@@ -26,8 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Files larger than this many rows are split; bounds file size at scale.
-MAX_RECORDS_PER_FILE = 5_000_000
+from sportlake.sinks.versions import VersionedTable
 
 # Ingests of one refresh run concurrently; namespace creation is serialised.
 _NAMESPACE_LOCK = threading.Lock()
@@ -68,11 +66,14 @@ class Lake:
             return False
 
     def exists(self, namespace: str, table: str) -> bool:
-        return self.readable(self.path(namespace, table))
+        return VersionedTable(self.spark, self.path(namespace, table)).version() > 0
 
     def read(self, namespace: str, table: str) -> DataFrame:
         """Scan a bronze table; a missing table raises ``AnalysisException``."""
-        return self.spark.read.parquet(self.path(namespace, table))
+        rows = VersionedTable(self.spark, self.path(namespace, table)).read()
+        if rows is None:
+            raise AnalysisException(f"no table {namespace}.{table} in {self.root}")
+        return rows
 
     def write(self, df: DataFrame, namespace: str, table: str, mode: str = "replace",
               partition_by: str = "season") -> WriteResult:
@@ -85,19 +86,8 @@ class Lake:
         if mode not in ("replace", "seasons"):
             raise ValueError(f"unknown write mode {mode!r}")
         path = self.path(namespace, table)
-        if df.isEmpty():
-            return WriteResult(path, "skipped", 0)
         self.create_namespace(namespace)
         seen = Observation(f"rows_{namespace}_{table}")
         counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        # Rebalance by season keeps files per season folder few while AQE
-        # splits a large season across tasks; never repartition on season
-        # alone, which would put a whole season in one task.
-        writer = (counted.hint("rebalance", partition_by).write
-                  .mode("overwrite")
-                  .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-                  .partitionBy(partition_by))
-        if mode == "seasons":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
-        return WriteResult(path, "written", int(seen.get["rows"]))
+        written = VersionedTable(self.spark, path).replace_by(counted, partition_by, keep_others=mode == "seasons")
+        return WriteResult(path, "written", int(seen.get["rows"])) if written else WriteResult(path, "skipped", 0)

@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sportlake.sinks.versions import VersionedTable
+
 
 class ServingStore:
     """Where published tables live."""
@@ -49,7 +51,7 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 class LakeServing(ServingStore):
-    """A serving schema kept as Parquet tables under a folder."""
+    """A serving schema kept as Parquet tables under a folder; a replaced table switches in one step."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -67,11 +69,14 @@ class LakeServing(ServingStore):
 
     def replace(self, df: DataFrame, schema: str, table: str) -> int:
         counted, seen = _counted(df, f"publish_{schema}_{table}")
-        counted.write.mode("overwrite").parquet(self.path(schema, table))
+        VersionedTable(self.spark, self.path(schema, table)).replace(counted)
         return int(seen.get["rows"])
 
     def read(self, schema: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(schema, table))
+        rows = VersionedTable(self.spark, self.path(schema, table)).read()
+        if rows is None:
+            raise AnalysisException(f"no table {schema}.{table} in {self.root}")
+        return rows
 
 
 class JdbcServing(ServingStore):

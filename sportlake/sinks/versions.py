@@ -15,10 +15,13 @@ more stay until a housekeeping job removes them.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 WHOLE = "all"
+# Files larger than this many rows are split; bounds file size at scale.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 class VersionedTable:
@@ -58,7 +61,14 @@ class VersionedTable:
         """The table, or only the named parts; None if there is nothing to read."""
         held = self.parts()
         folders = [folder for part, folder in held.items() if parts is None or part in parts]
-        return self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders)) if folders else None
+        # A folder named after a column gives the column back only when read from the folder above it.
+        above: dict[str, list[str]] = {}
+        for folder in folders:
+            parent, _, name = folder.rpartition("/")
+            above.setdefault("" if name.startswith("part=") or "=" not in name else parent, []).append(folder)
+        frames = [(self.spark.read.option("basePath", f"{self.path}/{parent}") if parent else self.spark.read)
+                  .parquet(*(f"{self.path}/{folder}" for folder in group)) for parent, group in above.items()]
+        return reduce(DataFrame.unionByName, frames) if frames else None
 
     def replace(self, rows: DataFrame, parts: list[str] | None = None, part_column: str | None = None) -> None:
         """Put ``rows`` in place of the named parts, or of the whole table.
@@ -79,6 +89,22 @@ class VersionedTable:
         kept = {part: at for part, at in held.items() if parts is not None and part not in parts}
         self._commit(version + 1, kept | new)
 
+    def replace_by(self, rows: DataFrame, column: str, keep_others: bool = False) -> bool:
+        """Put ``rows`` in place of the table, in a folder for each value of ``column``.
+
+        With ``keep_others`` only the values found in ``rows`` are replaced.
+        Without any row the table stays as it was, and the result is false.
+        """
+        version, held = self.version(), self.parts()
+        folder = f"data/{uuid.uuid4().hex}"
+        # Few files for each value, while adaptive execution splits a large one across tasks.
+        (rows.hint("rebalance", column).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+         .partitionBy(column).parquet(f"{self.path}/{folder}"))
+        new = {name: f"{folder}/{name}" for name in self._names(folder) if name.startswith(f"{column}=")}
+        if new:
+            self._commit(version + 1, (held if keep_others else {}) | new)
+        return bool(new)
+
     def _commit(self, version: int, parts: dict[str, str]) -> None:
         draft = self._at(f"commits/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sportlake.operators.checks import compare_copies, row_counts_by_hash, team_list
 from sportlake.plans import quality
 from sportlake.plans.sql import reference_sql
 from tests.compare import assert_same, duck
@@ -32,3 +33,22 @@ def test_partitions_follow_seasons(spark, sf01):
     want = duck(reference_sql("reconcile_counts"), sf01)
     assert got == {(r.table, None if pd.isna(r.season) else int(r.season)): r.source_rows
                    for r in want.itertuples()}
+
+
+def test_lost_lineage_and_a_short_team_list_are_caught(spark):
+    # Made-up rows.
+    bronze = {"batting": spark.createDataFrame([("2024", "lines", 2024)], "ingested_at string, source string, season int")}
+    assert quality.same_lineage(spark, bronze, bronze).where("ok").count() == 3
+    with pytest.raises(RuntimeError, match="source"):
+        quality.same_lineage(spark, bronze, {"batting": bronze["batting"].drop("source")})
+    codes = [("mlb", f"T{chr(65 + i // 26)}{chr(65 + i % 26)}") for i in range(30)]
+    assert team_list(spark.createDataFrame(codes, "sport string, abbreviation string")).count() == 30
+    with pytest.raises(ValueError, match="29"):
+        team_list(spark.createDataFrame(codes[1:], "sport string, abbreviation string"))
+
+
+def test_copies_differ_by_rows_and_by_places_of_nulls(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, 2)], "x int, y int")
+    b = spark.createDataFrame([(1, None), (None, 1), (2, 2)], "x int, y int")
+    row = compare_copies(spark, {"t": row_counts_by_hash(a)}, {"t": row_counts_by_hash(b)}).first()
+    assert (row.rows_first, row.rows_second, row.only_first, row.only_second, row.ok) == (3, 3, 1, 1, False)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Row
 
 from sportlake.operators import models
+from sportlake.operators.features import GAME_FEATURES
 from sportlake.plans import ml
 from sportlake.plans.sql import reference_sql
 from tests.compare import assert_same, duck
@@ -89,8 +90,26 @@ def test_projections_are_nonnegative_and_cover_latest_season(spark, sf01):
     assert (proj.projected_strikeouts >= 0).all() and np.isfinite(proj.projected_strikeouts).all()
 
 
-def test_winner_run_logs_metrics(spark, sf01):
+def test_each_run_adds_a_row_to_the_run_table(spark, sf01):
+    before = {r.run_id for r in spark.read.parquet(ml.run_table(spark, "game_winner")).collect()} \
+        if ml.game_winner_run(spark, sf01).count() else set()
     run = ml.game_winner_run(spark, sf01).toPandas()
-    assert len(run) == 1 and run.run_id.iloc[0]
-    pred = ml.train_game_winner(spark, sf01).toPandas()
-    assert ((pred.probability >= 0) & (pred.probability <= 1)).all()
+    after = {r.run_id for r in spark.read.parquet(ml.run_table(spark, "game_winner")).collect()}
+    assert len(run) == 1 and before and after - before == set(run.run_id)
+
+
+def test_winner_model_learns_from_previous_seasons(spark):
+    # Made-up games: the side with the better previous season wins four times in five.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(400):
+        home, away = rng.random(2).tolist()
+        better = home > away
+        rows.append((f"g{i}", 2023 if i < 300 else 2024, home, 20 + 10 * home, 25.0, away, 20 + 10 * away, 25.0,
+                     int(better if rng.random() < 0.8 else not better)))
+    schema = "game_id string, season int, " + ", ".join(f"{c} double" for c in GAME_FEATURES) + ", home_win int"
+    trained = models.train_classification(spark.createDataFrame(rows, schema), GAME_FEATURES, "home_win",
+                                          ["game_id", "season"], ml.WINNER_DEFAULTS)
+    metrics = models.classification_metrics(trained.predictions, "home_win", 0.5).first()
+    assert metrics.n == 100 and metrics.auc > 0.6
+    trained.release()

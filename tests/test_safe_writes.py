@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sportlake.operators.checks import check_freshness
 from sportlake.plans.ingest import backfill_statcast, read_backfill
 from sportlake.sinks.bronze import Lake
+from sportlake.sinks.serving import LakeServing
 from sportlake.sinks.versions import VersionedTable
 from sportlake.sources import statsapi
 from sportlake.streaming import daily_counts
@@ -89,3 +90,18 @@ def test_freshness_is_the_same_in_every_time_zone(spark, monkeypatch):
         assert (report.age_hours, report.status) == (1.0, "pass")
     monkeypatch.undo()
     time.tzset()
+
+
+def test_failed_bronze_and_serving_writes_keep_the_tables(spark, scratch):
+    lake, serving = Lake(spark, f"{scratch}/bronze"), LakeServing(spark, f"{scratch}/serving")
+    lines = spark.createDataFrame([(1, 2023), (2, 2024)], "player long, season int")
+    broken = lines.withColumn("player", F.raise_error("no").cast("long"))
+    lake.write(lines, "mlb", "batting")
+    serving.replace(lines, "raw_mlb", "batting")
+    for write in (lambda: lake.write(broken, "mlb", "batting"), lambda: serving.replace(broken, "raw_mlb", "batting")):
+        with pytest.raises(Exception, match="no"):
+            write()
+    assert lake.write(lines.where("player > 9"), "mlb", "batting").status == "skipped"
+    assert lake.write(spark.createDataFrame([(3, 2024)], lines.schema), "mlb", "batting", mode="seasons").rows == 1
+    assert sorted(map(tuple, lake.read("mlb", "batting").select("player", "season").collect())) == [(1, 2023), (3, 2024)]
+    assert serving.read("raw_mlb", "batting").count() == 2
