@@ -147,8 +147,8 @@ def judge_quality(documents: DataFrame, fewest_words: int = 10, most_repeated_pe
     the centre of the document's pool, null if base_failed) and ``kept``.
 
     A pool is a language and source; one with fewer than ``smallest_pool``
-    documents is judged with its whole language, and a small language with all
-    documents.  ``farthest`` is the squared distance up to which documents are
+    documents is judged by the centre of its whole language, large sources
+    included, and a small language by that of all documents.  ``farthest`` is the squared distance up to which documents are
     kept; 25.7 is exceeded by one in 10,000 normal vectors.  Null or empty texts have zero words and fail; a null language or
     source is a value of its own; repeated rows are judged alike, each on its
     own row.  Other columns are ignored.
@@ -161,15 +161,20 @@ def judge_quality(documents: DataFrame, fewest_words: int = 10, most_repeated_pe
     counted = counted.withColumn("base_failed", failed)
 
     pools = scratch.store(counted.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n")))
-    languages = pools.groupBy("lang").agg(F.sum("n").alias("n_lang")).withColumnRenamed("lang", "of_lang")
+    languages = scratch.store(pools.groupBy(F.col("lang").alias("of_lang")).agg(
+        F.sum("n").alias("n_lang"), F.min("n").alias("n_least")))
+    small_language = not languages.where(F.col("n_lang") < smallest_pool).isEmpty()
+    own = F.when(F.col("n") >= smallest_pool, F.to_json(F.array("lang", "source")))
+    whole = F.when(F.col("n_lang") >= smallest_pool, F.to_json(F.array("lang")))
+    # A document counts in every pool that covers it and by which some document is judged.
     named = scratch.store(pools.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
-        "of_lang", F.col("source").alias("of_source"),
-        F.when(F.col("n") >= smallest_pool, F.to_json(F.array("lang", "source")))
-        .when(F.col("n_lang") >= smallest_pool, F.to_json(F.array("lang"))).otherwise("[]").alias("pool")))
+        "of_lang", F.col("source").alias("of_source"), F.coalesce(own, whole, F.lit("[]")).alias("pool"),
+        F.array_compact(F.array(own, F.when(F.col("n_least") < smallest_pool, whole),
+                                F.lit("[]" if small_language else None).cast("string"))).alias("counts_in")))
     fits = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     vectors = scratch.store(counted.where("not base_failed").join(named, fits)
-                            .select("pool", *(x.alias(name) for name, x in _statistics().items())))
-    centres = robust_centres(scratch, vectors, share, steps)
+                            .select("counts_in", *(x.alias(name) for name, x in _statistics().items())))
+    centres = robust_centres(scratch, vectors.select(F.explode("counts_in").alias("pool"), *STATISTICS), share, steps)
 
     placed = scratch.store(named.join(centres, "pool"))
     judged = counted.withColumns(_statistics()).join(placed, fits & ~F.col("base_failed"), "left")
