@@ -26,7 +26,7 @@ from sportlake.llm.words import slices
 #: Letter groups, and so levels of the trie: a letter belongs to the group of its code's remainder.
 GROUPS = 10
 #: Words of one upper node that a task searches at once, and words that it searches for.
-NODE_WORDS, SEARCHED_WORDS = 40_000, 160_000
+NODE_WORDS, SEARCHED_WORDS = 40_000, 80_000
 #: Distinct words that a task counts before it hands its counts on.
 COUNTED_WORDS = 300_000
 #: Letters that are compared at once.
@@ -86,7 +86,7 @@ def near_words(scratch: Scratch, words: DataFrame) -> DataFrame:
     ``near`` holds the most frequent of those others and its ``n``; of equally
     frequent ones it is the first in code-point order.
     """
-    levels = min(GROUPS, max(2, math.ceil(math.log(1 + words.count() / NODE_WORDS, 3))))
+    levels = min(GROUPS, max(3, math.ceil(math.log(1 + words.count() / NODE_WORDS, 4))))
     held = words.withColumn("node", F.array(*(_group_count(group) for group in range(levels))))
     sent = words.select("*", F.explode(_moves(levels)).alias("move")).select("word", "n", "move.*")
     # A node with many words is cut into parts, and so are the words sent there; each part meets each.
