@@ -13,7 +13,8 @@ small set of flat scalar types, so every column is mapped in one ``select``:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,30 +97,61 @@ def is_nan_or_null(c: Column, dtype: T.DataType) -> Column:
     return c.isNull()
 
 
-def cast_for_union(frames: list[DataFrame]) -> list[DataFrame]:
+def _as_text(c: Column, dtype: T.DataType) -> Column:
+    """A value as text: whole numbers without a decimal point, NaN as null."""
+    if not isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.to_json(c) if isinstance(dtype, _NESTED) else c.cast("string")
+    whole = (F.abs(c) < 1e15) & (c == F.floor(c))
+    return F.when(whole, c.cast("bigint").cast("string")).when(~F.isnan(c), c.cast("string"))
+
+
+def _common_type(types: set[T.DataType]) -> T.DataType:
+    known = types - {T.NullType()}
+    if len(known) < 2:
+        return next(iter(known), T.StringType())
+    return T.DoubleType() if all(isinstance(t, T.NumericType) for t in known) else T.StringType()
+
+
+def cast_for_union(frames: list[DataFrame], types: Mapping[str, str] | None = None) -> list[DataFrame]:
     """Give frames that disagree on a column's type one common type.
 
     Numeric disagreements widen to double; any other disagreement (number
-    against text, for example) falls back to string.  Columns one frame lacks
-    are left for ``unionByName(allowMissingColumns=True)``.
+    against text, for example) falls back to string.  A column without any
+    value (``void``) agrees with every type.  ``types`` fixes the type of the
+    columns it names.  Names are compared without regard to case.  Columns one
+    frame lacks are left for ``unionByName(allowMissingColumns=True)``.
     """
-    seen: dict[str, set] = {}
+    seen: dict[str, set[T.DataType]] = {}
     for df in frames:
         for f in df.schema.fields:
-            seen.setdefault(f.name, set()).add(f.dataType)
-    target: dict[str, T.DataType] = {}
-    for name, types in seen.items():
-        if len(types) == 1:
-            continue
-        if all(isinstance(t, T.NumericType) for t in types):
-            target[name] = T.DoubleType()
-        else:
-            target[name] = T.StringType()
-    if not target:
-        return frames
-    out = []
-    for df in frames:
-        out.append(df.select([
-            F.col(f"`{f.name}`").cast(target[f.name]).alias(f.name) if f.name in target
-            else F.col(f"`{f.name}`") for f in df.schema.fields]))
-    return out
+            seen.setdefault(f.name.lower(), set()).add(f.dataType)
+    target = {name: _common_type(found) for name, found in seen.items()}
+    target.update({name.lower(): _parsed_type(dtype) for name, dtype in (types or {}).items()})
+
+    def cast(field: T.StructField) -> Column:
+        c, wanted = F.col(f"`{field.name}`"), target[field.name.lower()]
+        if field.dataType == wanted:
+            return c
+        return (_as_text(c, field.dataType) if wanted == T.StringType() else c.cast(wanted)).alias(field.name)
+
+    return [df.select([cast(f) for f in df.schema.fields]) for df in frames]
+
+
+def _parsed_type(dtype: str) -> T.DataType:
+    return T.StructType.fromDDL(f"c {dtype}")["c"].dataType
+
+
+def stack_extracts(frames: list[DataFrame], types: Mapping[str, str]) -> DataFrame:
+    """All rows of separate extracts in one frame, by column name; repeated rows are kept.
+
+    ``types`` names the expected columns with their types, in the order in
+    which they are returned; one that no extract has is null.  Further columns
+    follow by name, so the order of the extracts changes nothing but the order
+    of the rows.
+    """
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cast_for_union(frames, types))
+    names = {name.lower(): name for name in stacked.columns}
+    expected = [F.col(f"`{names[name.lower()]}`").alias(name) if name.lower() in names
+                else F.lit(None).cast(dtype).alias(name) for name, dtype in types.items()]
+    further = sorted(names.keys() - {name.lower() for name in types})
+    return stacked.select(*expected, *(F.col(f"`{names[name]}`") for name in further))

@@ -16,8 +16,9 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_ymd(c: Column | str) -> Column:
-    """Trimmed ``yyyy-mm-dd`` text as a date; null when not a real date."""
-    return F.try_to_date(F.trim(_col(c)), "yyyy-MM-dd")
+    """Trimmed ``yyyy-mm-dd`` text as a date; null when not a real date of year 1 or later."""
+    day = F.try_to_date(F.trim(_col(c)), "yyyy-MM-dd")
+    return F.when(F.year(day) >= 1, day)
 
 
 def innings_to_outs(ip: Column | str) -> Column:

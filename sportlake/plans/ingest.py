@@ -9,7 +9,7 @@ whole table; per-season mode replaces only the seasons written.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -17,7 +17,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sportlake.functions.conform import conform_types
+from sportlake.functions.conform import conform_types, stack_extracts
 from sportlake.functions.lineage import stamp_lineage
 from sportlake.functions.parse import parse_ymd
 from sportlake.sinks.bronze import Lake, WriteResult
@@ -82,6 +82,26 @@ def ingest_schedules(team_games: DataFrame, lake: Lake, season: int, teams: Iter
                           season=season, as_of=as_of)
 
 
+#: A season's schedule extract as bronze keeps it, whatever types a team's extract comes with.
+SCHEDULE_TYPES = {
+    "Date": "string", "Tm": "string", "Home_Away": "string", "Opp": "string", "W_L": "string", "R": "double",
+    "RA": "double", "Inn": "bigint", "Win": "string", "Loss": "string", "Save": "string", "Time": "string",
+    "D_N": "string", "Attendance": "string", "team": "string"}
+
+
+def ingest_uneven_schedules(extracts: Mapping[str, DataFrame], lake: Lake, season: int,
+                            as_of: datetime | str | None = None, namespace: str = MLB_NAMESPACE,
+                            table: str = "schedules") -> WriteResult:
+    """Land one season of schedule extracts whose columns and types disagree, one for each team code.
+
+    Each extract is tagged with its team and all are stacked by column name.
+    Nothing is written only when every extract is empty.
+    """
+    tagged = [extract.withColumn("team", F.lit(team)) for team, extract in extracts.items()]
+    return ingest_dataset(stack_extracts(tagged, SCHEDULE_TYPES), lake, namespace, table, SOURCE_SCHEDULES,
+                          season=season, as_of=as_of)
+
+
 def ingest_batting_seasons(batting_lines: DataFrame, lake: Lake, seasons: Iterable[int],
                            as_of: datetime | str | None = None, namespace: str = MLB_NAMESPACE,
                            table: str = "batting") -> list[WriteResult]:

@@ -1,10 +1,12 @@
-"""Football, basketball and hockey staging views and marts over a landing folder."""
+"""Football, basketball and hockey staging views and marts, and ratings of all leagues' teams, over a landing folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sportlake.operators import marts, staging
+from sportlake.operators.ratings import team_power_ratings as rate_teams
 from sportlake.plans.landing import Landing
 
 
@@ -84,3 +86,13 @@ def league_standings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Basketball and hockey standings per season, conference and division."""
     land = Landing(spark, landing_dir)
     return marts.league_standings(staging.stage_league_games(land.league_games), land.franchises)
+
+
+def team_power_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Ratings of the teams of all four leagues per season, adjusted for the strength of their opponents."""
+    land = Landing(spark, landing_dir)
+    columns = ("sport", "season", "home_team", "away_team", "home_score", "away_score")
+    baseball = staging.stage_schedules(land.team_games).where("is_home").select(
+        F.lit("mlb").alias("sport"), "season", F.col("team").alias("home_team"), F.col("opponent").alias("away_team"),
+        F.col("runs_for").alias("home_score"), F.col("runs_against").alias("away_score"))
+    return rate_teams(staging.stage_league_games(land.league_games).select(*columns).unionByName(baseball))

@@ -11,8 +11,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sportlake.functions.lineage import season_from_date
 from sportlake.operators import features as feat
-from sportlake.operators import marts, models, staging
+from sportlake.operators import marts, models, pitch_types, staging
 from sportlake.plans.landing import Landing
 from sportlake.session import run_dir, shared_dir
 
@@ -25,6 +26,7 @@ TUNING_GRID = [models.BoostParams(100, d, r) for d in (3, 5, 7) for r in (0.05,
 
 RUN_SCHEMA = ("run_id string, model_path string, n_trees int, max_depth int, learning_rate double, "
               "n_train bigint, n_test bigint, rmse double, mae double, r2 double, quality string")
+BACKTEST_SCHEMA = f"{RUN_SCHEMA}, season int, baseline_rmse double"
 WINNER_RUN_SCHEMA = ("run_id string, model_path string, n_train bigint, n_test bigint, accuracy double, "
                      "precision double, recall double, auc double, quality string")
 
@@ -113,8 +115,40 @@ def tune_strikeout_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """RMSE of each grid setting on the held-out season; one row per setting is logged."""
     root = run_dir(spark, "tune_strikeout_model")
     lag = _saved(feat.pitcher_lag_features(_fct_pitching(Landing(spark, landing_dir))), f"{root}/features")
-    result = models.tune_regression(_usable_lag_rows(lag), feat.PITCHER_LAG_FEATURES, LABEL, TUNING_GRID)
-    return _saved(result, f"{root}/runs")
+    result = _saved(models.tune_regression(_usable_lag_rows(lag), feat.PITCHER_LAG_FEATURES, LABEL, TUNING_GRID),
+                    f"{root}/runs")
+    runs = [{"run_id": models.new_run_id(), "model_path": None, "n_trees": params.n_trees, "max_depth": row.max_depth,
+             "learning_rate": row.learning_rate, "n_train": row.n_train, "n_test": row.n_test, "rmse": row.rmse,
+             "mae": None, "r2": None, "quality": None}
+            for params, row in zip(TUNING_GRID, result.orderBy("max_depth", "learning_rate").collect(), strict=True)]
+    models.append_runs(spark, run_table(spark, "strikeouts"), runs, RUN_SCHEMA)
+    return result
+
+
+def backtest_strikeout_model(spark: SparkSession, landing_dir: str,
+                             params: models.BoostParams = STRIKEOUT_DEFAULTS) -> DataFrame:
+    """Predict each season's strikeouts with a model of all earlier seasons.
+
+    Every model is saved, and its run is added to the strikeout runs; returns
+    one row per season with its run and the errors of the model and of the
+    training mean.
+    """
+    root = run_dir(spark, "backtest_strikeout_model")
+    lag = _saved(feat.pitcher_lag_features(_fct_pitching(Landing(spark, landing_dir))), f"{root}/features")
+    usable = _usable_lag_rows(lag).where(F.col(LABEL).isNotNull())
+    runs = []
+    for found in models.backtest_regression(usable, feat.PITCHER_LAG_FEATURES, LABEL, params, R2_THRESHOLD):
+        path = f"{root}/models/season={found.season}"
+        found.model.write().overwrite().save(path)
+        runs.append({
+            "run_id": models.new_run_id(), "model_path": path, "n_trees": params.n_trees, "max_depth": params.max_depth,
+            "learning_rate": params.learning_rate, "n_train": found.n_train, "n_test": found.n_test,
+            "rmse": found.metrics["rmse"], "mae": found.metrics["mae"], "r2": found.metrics["r2"],
+            "quality": found.metrics["quality"], "season": found.season, "baseline_rmse": found.baseline_rmse})
+    models.append_runs(spark, run_table(spark, "strikeouts"), runs, BACKTEST_SCHEMA)
+    logged = spark.read.schema(BACKTEST_SCHEMA).parquet(run_table(spark, "strikeouts"))
+    return logged.where(F.col("run_id").isin([run["run_id"] for run in runs])).select(
+        "season", "run_id", "n_train", "n_test", "rmse", "baseline_rmse")
 
 
 def score_strikeout_projections(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -191,3 +225,20 @@ def evaluate_classification(spark: SparkSession, landing_dir: str) -> DataFrame:
 def game_winner_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Features, training, evaluation and one appended run row."""
     return _winner_run(spark, landing_dir, "game_winner_run")[0]
+
+
+def propose_pitch_types(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A proposed type for every pitch of the latest season, learned from the typed pitches of earlier seasons.
+
+    The current row of each pitch is stored once by season with the few columns
+    needed, so training and proposing read only their own seasons.
+    """
+    root = run_dir(spark, "propose_pitch_types")
+    current = staging.dedupe_pitches(Landing(spark, landing_dir).pitches).withColumn("season", season_from_date("game_date"))
+    throws = pitch_types.throw_measures(current.where("season IS NOT NULL"), *staging.PITCH_KEY, "pitch_type", "season")
+    throws.write.partitionBy("season").parquet(f"{root}/throws")
+    stored = spark.read.schema(throws.schema).parquet(f"{root}/throws")
+    latest = stored.agg(F.max("season")).first()[0]
+    model = _saved(pitch_types.fit_pitch_types(stored.where(F.col("season") < latest)), f"{root}/model")
+    return pitch_types.propose_types(stored.where(F.col("season") == latest), model).select(
+        *staging.PITCH_KEY, "pitch_type", "proposed_type", "probability")

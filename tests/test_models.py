@@ -113,3 +113,22 @@ def test_winner_model_learns_from_previous_seasons(spark):
     metrics = models.classification_metrics(trained.predictions, "home_win", 0.5).first()
     assert metrics.n == 100 and metrics.auc > 0.6
     trained.release()
+
+
+def test_backtest_predicts_each_season_from_earlier_ones(spark, sf1):
+    found = ml.backtest_strikeout_model(spark, sf1).orderBy("season").collect()
+    usable = ml.pitcher_lag_features(spark, sf1).where("prev_outs > 0 AND strikeouts IS NOT NULL")
+    sizes = {row.season: row["count"] for row in usable.groupBy("season").count().collect()}
+    seasons = sorted(sizes)
+    assert [row.season for row in found] == seasons[1:]
+    assert [(row.n_train, row.n_test) for row in found] == [
+        (sum(sizes[s] for s in seasons if s < row.season), sizes[row.season]) for row in found]
+    large = [row for row in found if row.n_train >= 100 and row.n_test >= 30]
+    assert large and sum(row.rmse for row in large) < sum(row.baseline_rmse for row in large)
+    runs = spark.read.parquet(ml.run_table(spark, "strikeouts"))
+    before = {row.run_id for row in runs.collect()}
+    assert {row.run_id for row in found} <= before
+    again = {row.run_id for row in ml.backtest_strikeout_model(spark, sf1).collect()}
+    spark.catalog.refreshByPath(ml.run_table(spark, "strikeouts"))
+    after = {row.run_id for row in spark.read.parquet(ml.run_table(spark, "strikeouts")).collect()}
+    assert after == before | again and len(again) == len(found) and not again & before

@@ -52,6 +52,11 @@ def test_innings_to_outs(spark, values):
     assert got == [3 * w + t for w, t in values]
 
 
+def test_the_year_zero_is_no_date(spark):
+    df = spark.createDataFrame([("0000-01-01",), ("0001-01-01",)], "s string")
+    assert [r.d for r in df.select(parse_ymd("s").alias("d")).collect()] == [None, date(1, 1, 1)]
+
+
 heights = st.one_of(st.builds(lambda f, i: f"{f}-{i}", st.integers(4, 7), st.integers(0, 11)),
                     st.integers(50, 90).map(str), st.sampled_from(["", "tall", "6'2", None]))
 
