@@ -33,12 +33,17 @@ OUTSIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "svg",
 OUTSIDE_ROLES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                  "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter",
                  "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+#: Words that say where or how an element stands, and may accompany those above: a site-footer, an ad-box.
+LAYOUT_WORDS = {"area", "article", "bar", "block", "bottom", "box", "container", "global", "inner", "left", "list", "main",
+                "page", "post", "reader", "right", "section", "site", "top", "user", "widget", "wrapper"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 
 #: Score of a word, and of a tag that no labelled page has.
 WORD, UNKNOWN_TAG = 1.0, -1.0
+#: Prefix of the names of tags inside an article, and their score if no labelled page has them.
+WITHIN, WITHIN_ARTICLE = "article ", -0.05
 #: Scores that stand in where there are no labelled pages.
 USUAL_TAGS = {"p": -0.1, "br": -0.1, "b": -0.1, "i": -0.1, "em": -0.1, "strong": -0.1, "h1": -0.1, "h2": -0.1,
               "article": -0.1, "li": -2.0, "a": -1.0, "footer": -6.0, "nav": -6.0}
@@ -49,13 +54,16 @@ def _is_outside(name: str, tag: str, in_article: bool) -> bool:
         return True
     if name in ("html", "body", "main", "article"):
         return False
-    roles = " ".join(a or b or c for a, b, c in _ROLE.findall(tag)).lower()
-    return bool(roles) and not OUTSIDE_ROLES.isdisjoint(re.split(r"[^a-z]+", roles))
+    # Every part of a name must fit: "no-ads" and "share-price" say something else.
+    roles = [set(re.findall("[a-z]+", role)) for found in _ROLE.findall(tag) for role in "".join(found).lower().split()]
+    return any(role & OUTSIDE_ROLES and role <= OUTSIDE_ROLES | LAYOUT_WORDS for role in roles)
 
 
 def page_items(html: str) -> list[tuple[str, str]]:
     """``(tag name, "")`` and ``("", text)`` in page order, without the elements that hold no main text.
 
+    Tags inside an article have names of their own, so that its lists and tables need not pay as much as a menu's.
+
     An element taken out leaves its tag, scripts and the like leave nothing.  An unclosed one ends with the page,
     but a paragraph or list item with the next of its kind.
     """
@@ -87,7 +95,7 @@ def page_items(html: str) -> list[tuple[str, str]]:
             left, depth = name, 1
             # Inside an article, what is taken out only ends the block before it.
             name = "br" if in_article > 0 else name
-        items.append((name, ""))
+        items.append((WITHIN + name if in_article > 0 else name, ""))
     return items
 
 
@@ -106,10 +114,12 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
 def main_text(html: str, tags: dict[str, float]) -> str:
     """Blocks of the best region, one a line, with character references decoded and white space made single."""
     items = page_items(html)
-    first, last = best_region(tags.get(name, UNKNOWN_TAG) if name else WORD * len(text.split()) for name, text in items)
+    first, last = best_region(
+        tags.get(name, WITHIN_ARTICLE if name.startswith(WITHIN) else UNKNOWN_TAG) if name else WORD * len(text.split())
+        for name, text in items)
     blocks = [""]
     for name, text in items[first:last]:
-        if name and name not in INLINE:
+        if name and name.removeprefix(WITHIN) not in INLINE:
             blocks.append("")
         else:
             blocks[-1] += unescape(text)

@@ -1,10 +1,9 @@
 """Language-model scores by Katz backoff over word pairs.
 
-A word pair seen often enough keeps its relative frequency, discounted by
+A word pair seen in training keeps its relative frequency, discounted by
 Good-Turing; what the discounts free goes to the other words in proportion to
 their own, equally discounted frequency.  The backoff weight of each context
-makes its probabilities add up to one exactly.  Pairs seen once are left to
-the backoff, as their own estimate is hardly better.
+makes its probabilities add up to one exactly.
 
 The model is two tables in shared storage: words and word pairs by 64-bit
 hash.  The probability of a text splits into one term per word and one per
@@ -50,7 +49,7 @@ def _counts(documents: DataFrame, pairs: bool) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             texts = [_tokens(text, hashes) for text in texts_of(batch.column("text"))]
             if pairs:
                 _, first, n = np.unique(np.concatenate([pair_keys(text) for text in texts]),
@@ -136,7 +135,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     least = -math.log10(total + distinct + 1)
     words = words.select("key", "c", (mass / max(total, 1)).alias("p"))
 
-    pairs = _counts(training, True).groupBy("context", "word").agg(F.sum("n").alias("c")).where("c > 1")
+    pairs = _counts(training, True).groupBy("context", "word").agg(F.sum("n").alias("c"))
     pairs = scratch.store(_with_keys(pairs))
     kept = _discounted("c", discounts(_times(pairs)))
     sizes = words.select(F.col("key").alias("context"), F.col("c").alias("size")).where(F.col("key") != int(END))
@@ -176,7 +175,7 @@ def _looked_up(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, values:
                rest: bool) -> Iterator[pa.RecordBatch]:
     """Each text's sums over the frequent keys, or the keys that are not among them."""
     hashes = WordHashes()
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 2 << 20):
         texts = [_tokens(text, hashes) for text in texts_of(batch.column("text"))]
         keys = np.concatenate([part for text in texts for part in (text[1:], pair_keys(text))]).view(np.int64)
         sizes = np.array([len(text) - 1 for text in texts])

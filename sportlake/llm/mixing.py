@@ -45,14 +45,28 @@ def rake(cells: pd.DataFrame, margins: Mapping[str, Mapping[str, float] | float]
     return np.divide(wanted, present, out=np.zeros_like(wanted), where=present > 0)
 
 
-def mix_documents(documents: DataFrame, margins: Mapping[str, Mapping[str, float] | float], share: float = 0.5,
+def largest_share(cells: pd.DataFrame, margins: Mapping[str, Mapping[str, float] | float]) -> tuple[float, np.ndarray]:
+    """The largest part of all tokens that can have the wanted shares in every margin, and the cells' probabilities."""
+    low, high, total = 0.0, 1.0, cells["tokens"].sum()
+    best = np.zeros(len(cells))
+    while high - low > 0.005:
+        share = (low + high) / 2
+        chances = rake(cells, margins, share)
+        # Where a value has too few tokens, raking falls short of the share.
+        met = (chances * cells["tokens"]).sum() >= 0.999 * share * total
+        low, high, best = (share, high, chances) if met else (low, share, best)
+    return low, best
+
+
+def mix_documents(documents: DataFrame, margins: Mapping[str, Mapping[str, float] | float], share: float | None = None,
                   seed: int = 11) -> DataFrame:
     """``documents(doc_id, text, ...)`` with ``tokens``, ``probability`` and ``sampled``.
 
     ``margins`` gives for each column either target weights by value or a
     power: 0.5 draws shares in proportion to the square root of the present
-    tokens, 0 gives equal shares.  ``share`` is the part of all tokens to keep.
-    Where a target asks for more than there is, all of it is kept.
+    tokens, 0 gives equal shares.  ``share`` is the part of all tokens to keep,
+    by default the largest with which every margin can have its target.  With a
+    larger one, all is kept of what a target asks for more of than there is.
 
     Tokens are words.  A null margin value is a value of its own; a text
     without words is never sampled.  Rows with equal doc_id and text are drawn
@@ -69,7 +83,10 @@ def mix_documents(documents: DataFrame, margins: Mapping[str, Mapping[str, float
         raise ValueError(f"More than {MOST_CELLS} combinations of {', '.join(margins)}; use coarser margins")
     for name in margins:
         cells[name] = [value if isinstance(value, str) else None for value in cells[name]]
-    chances = rake(cells, margins, share) if cells["tokens"].sum() else np.zeros(len(cells))
+    if not cells["tokens"].sum():
+        chances = np.zeros(len(cells))
+    else:
+        chances = largest_share(cells, margins)[1] if share is None else rake(cells, margins, share)
     rated = documents.sparkSession.createDataFrame(
         [(str(name), float(chance)) for name, chance in zip(cells["cell"], chances, strict=True)],
         "`_cell` string, probability double")

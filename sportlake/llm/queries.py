@@ -51,7 +51,7 @@ def toxicity_scores(spark: SparkSession, landing: str) -> DataFrame:
     documents = _table(spark, landing, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = _table(spark, landing, "labels").where(~held_out).select("doc_id", "toxic").distinct()
-    model = train_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(documents, labels)
     return score_toxicity(documents, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

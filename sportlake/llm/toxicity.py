@@ -63,19 +63,23 @@ def _averages(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts) / sizes
 
 
-def train_toxicity(labelled: DataFrame, most_documents: int = 1500, longest_text: int = 10_000, epochs: int = 30,
-                   dimensions: int = 8, seed: int = 7) -> ToxicityModel:
-    """Fit a model to ``labelled(doc_id, text, toxic)``.
+def train_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int = 1500, longest_text: int = 10_000,
+                   epochs: int = 30, dimensions: int = 8, seed: int = 7) -> ToxicityModel:
+    """Fit a model to ``documents(doc_id, text)`` with ``labels(doc_id, toxic)``.
 
     The sample holds up to ``most_documents`` documents of either class with at
     most ``longest_text`` characters, in the order of a hash, and is all that
-    reaches the driver.  Rows without text or label are left out; with only
-    one class left, every text gets that class's share of the labels.
+    reaches the driver.  It is chosen by number, label and length alone; only
+    the chosen texts are then read.  Of rows with the same doc_id the first
+    text in code-point order counts.  Rows without text or label are left out;
+    with only one class left, every text gets that class's share of the labels.
     """
-    usable = labelled.where("toxic in (0, 1) and length(text) > 0").where(F.length("text") <= longest_text)
-    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "text"]
-    rows = [row for label in (0, 1) for row in
-            usable.where(F.col("toxic") == label).orderBy(*order).limit(most_documents).select("text", "toxic").collect()]
+    usable = documents.where(F.length("text").between(1, longest_text))
+    known = usable.select("doc_id").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id").distinct()
+    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
+    chosen = [known.where(F.col("toxic") == label).orderBy(*order).limit(most_documents) for label in (0, 1)]
+    texts = usable.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    rows = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy(*order, "toxic").collect()
     return fit([([*map(bare, row.text.encode().lower().split())], row.toxic) for row in rows], epochs, dimensions, seed)
 
 
