@@ -4,6 +4,11 @@
 the step before it left, and the folder of the landed tables, and returns a
 DataFrame; :func:`run` writes each step's result and hands the next one what it
 reads back.
+
+The documents have the columns ``doc_id``, ``text``, ``lang`` and ``source``, and
+may have others, which all stages but the last keep.  A null text counts as
+empty; texts without words go with the quality rules.  Of rows that are repeated
+as they are one is left.  Empty tables pass through every stage.
 """
 
 from __future__ import annotations
@@ -20,10 +25,16 @@ from sportlake.llm.scratch import Scratch
 from sportlake.llm.substrings import drop_repeated_passages
 
 
+def _join(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Join documents to ``keys``, rows of a doc_id and a text hash, under names that no column of documents has."""
+    names = ("corpus pipeline: doc_id", "corpus pipeline: text")
+    same = F.expr(f"doc_id <=> `{names[0]}` AND xxhash64(text) = `{names[1]}`")
+    return docs.join(keys.toDF(*names), same, how)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id and text hash are in ``rejected(doc_id, text_key)``."""
-    gone = rejected.toDF("_id", "_key")
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
+    return _join(docs, rejected, "left_anti")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, landing: str) -> DataFrame:
@@ -41,8 +52,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, landing: str) -> DataFrame
                           .select("doc_id", "text_key"))
     if again.isEmpty():
         return left
-    one = left.join(again.toDF("_id", "_key"), F.col("doc_id").eqNullSafe(F.col("_id"))
-                    & (F.xxhash64("text") == F.col("_key")), "left_semi").dropDuplicates(["doc_id", "text"])
+    one = _join(left, again, "left_semi").dropDuplicates(["doc_id", "text"])
     return _without(left, again).union(one)
 
 
@@ -52,8 +62,10 @@ def repeated_text(spark: SparkSession, docs: DataFrame, landing: str) -> DataFra
 
 
 def target_mixture(spark: SparkSession, docs: DataFrame, landing: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target shares."""
-    return mix_documents(with_topic(docs), MIXTURE).where("sampled").select(*docs.columns)
+    """Sample documents so that sources, languages and topics meet their target shares, and keep as many as these allow."""
+    # The documents may have columns named like those that the mixture adds.
+    held = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("document"))
+    return mix_documents(with_topic(held), MIXTURE).where("sampled").select("document.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, landing: str) -> DataFrame:
