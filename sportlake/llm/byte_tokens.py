@@ -31,7 +31,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 WIDE_SPACE = regex.compile(r"\s (?:\s|$)")
 
 #: Bytes of words and ids that a worker remembers before it starts afresh.
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 12 << 20
 
 
 class Merges:
@@ -62,7 +62,8 @@ class Merges:
         starts[edges] = True
         token = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
         # The token at p ends before after[p]; the one to its left starts at before[p].
-        after, before, alive = np.arange(1, size + 2), np.arange(-1, size), np.ones(size, bool)
+        after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
+        alive = np.ones(size, bool)
         pair, places, queue = np.full(size, -1, np.int32), {}, []
 
         def enter(left: np.ndarray) -> None:
@@ -167,6 +168,22 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", 6 << 20):
+        found = byte_tokens(path).encode([text.decode() for text in texts_of(batch.column("text"))])
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    tokens = byte_tokens(path).tokens
+    for batch in batches:
+        texts = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist() if ids.is_valid else ()))
+                 for ids in batch.column("ids")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
+
+
 def encode_texts(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``(doc_id, ids)`` for ``documents(doc_id, text)``: the token ids of each whole text.
 
@@ -178,27 +195,19 @@ def encode_texts(documents: DataFrame, vocabulary: str | None = None) -> DataFra
     they are; an empty table gives no rows.  Other columns are ignored.
     """
     path = vocabulary or default_vocabulary()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
-            found = byte_tokens(path).encode([text.decode() for text in texts_of(batch.column("text"))])
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _encoded(batches, path), "doc_id long, ids array<int>")
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``(doc_id, ids)`` with the column ``decoded``: the bytes that the ids stand for; null ids give no bytes."""
     path = vocabulary or default_vocabulary()
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(batches, path), "doc_id long, ids array<int>, decoded binary")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = byte_tokens(path).tokens
-        for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist() if ids.is_valid else ()))
-                     for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             names=[*batch.schema.names, "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+def encode_and_decode(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """What :func:`encode_texts` and then :func:`decode_tokens` return, in one pass of one Python process a task."""
+    path = vocabulary or default_vocabulary()
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, path), path), "doc_id long, ids array<int>, decoded binary")

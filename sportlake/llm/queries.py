@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportlake.llm.byte_tokens import decode_tokens, encode_texts
+from sportlake.llm.byte_tokens import encode_and_decode
 from sportlake.llm.html import extract_text
 from sportlake.llm.language_model import score_texts
 from sportlake.llm.mixing import mix_documents
@@ -114,7 +114,7 @@ def language_model_scores(spark: SparkSession, landing: str) -> DataFrame:
 
 def byte_token_round_trip(spark: SparkSession, landing: str) -> DataFrame:
     """Checksums of every document's token ids and of the bytes that they decode to."""
-    decoded = decode_tokens(encode_texts(_table(spark, landing, "documents")))
+    decoded = encode_and_decode(_table(spark, landing, "documents"))
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from sportlake.llm.byte_tokens import SPLIT, byte_tokens, decode_tokens, default_vocabulary, encode_texts
+from sportlake.llm.byte_tokens import SPLIT, byte_tokens, decode_tokens, default_vocabulary, encode_and_decode, encode_texts
 from sportlake.llm.periodic_runs import find_runs, lyndon_lengths, periodic_runs
 from sportlake.llm.spelling import spelling_variants
 
@@ -42,7 +42,8 @@ def test_byte_tokens_equal_the_library_and_decode_back(spark):
 def test_byte_tokens_of_odd_and_empty_tables(odd_documents):
     rows = decode_tokens(encode_texts(odd_documents)).collect()
     assert sorted((row.doc_id or 0, bytes(row.decoded).decode()) for row in rows) == sorted((i or 0, t or "") for i, t in ODD)
-    assert decode_tokens(encode_texts(odd_documents.limit(0))).count() == 0
+    assert sorted(map(str, encode_and_decode(odd_documents).collect())) == sorted(map(str, rows))
+    assert encode_and_decode(odd_documents.limit(0)).count() == 0
 
 
 def test_lyndon_lengths_match_their_definition():
