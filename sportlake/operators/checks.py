@@ -70,7 +70,7 @@ def check_partitions(tables: Mapping[str, DataFrame], partition_column: str = "s
     parts = []
     for name, df in tables.items():
         path = F.col("_metadata.file_path")
-        under = path.rlike(f"/{partition_column}=[^/]+/[^/]+$")
+        under = path.rlike(f"/{partition_column}=[^/]+/")
         parts.append(df.select(partition_column, path.alias("_file"), under.alias("_under"))
                      .groupBy(partition_column)
                      .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_file").alias("files"),

@@ -162,8 +162,8 @@ def backfill_statcast(pitches: DataFrame, lake: Lake, start_dt: date | str, end_
                       max_weeks: int | None = None) -> BackfillProgress:
     """Load pitch rows of a long range week by week, resumable after a stop.
 
-    Each calendar week is a part of the table, named by its Monday, so a week
-    can be replaced on its own.
+    The table is partitioned by season; within it each calendar week is a part,
+    named by its Monday, so a week can be replaced on its own.
     Completed weeks are appended to a progress table next to it after their
     rows are committed, each with the dates it was loaded for.  A restart skips
     them, a week that was being written when the job stopped is written again,
@@ -201,7 +201,8 @@ def backfill_statcast(pitches: DataFrame, lake: Lake, start_dt: date | str, end_
                                  season_from="game_date")
                    .withColumn("load_week", F.date_trunc("week", parse_ymd("game_date")).cast("date")))
         lake.create_namespace(namespace)
-        VersionedTable(spark, lake.path(namespace, table)).replace(stamped, [str(week) for week in chunk], "load_week")
+        VersionedTable(spark, lake.path(namespace, table)).replace(
+            stamped, [str(week) for week in chunk], "load_week", partition_by="season")
         spark.createDataFrame([(w, *wanted[w]) for w in chunk], "week date, first_day date, last_day date").write.mode("append").parquet(progress_path)
         loaded.extend(chunk)
     return BackfillProgress(loaded, max(rest, 0))

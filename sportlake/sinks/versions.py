@@ -1,28 +1,34 @@
-"""Parquet tables that change in one step: write a new version, then switch to it.
-
-A table is a folder with ``data/`` and ``commits/``.  Every change writes new
-files below ``data/`` and then one small commit file that lists the folders
-the table now consists of.  Readers take the newest commit, so they see the
-table before or after a change, never in between, and a change that fails
-leaves the table as it was.  Two writers cannot commit the same number; the
-second one fails.
-
-Rows may be grouped into parts.  A change then writes only the parts it
-touches and keeps the folders of all others.  Folders that no commit lists any
-more stay until a housekeeping job removes them.
+"""Parquet tables that change in one step: write new files, then list what the table now consists of.
+
+A table is a folder with ``data`` and ``commits``.  ``data`` holds ordinary
+partitioned Parquet, where every write has folders of its own; ``commits`` holds
+a small table for each change, which names the folders that make up the table
+from then on.  Readers take the newest list, so they see the table before or
+after a change, never in between, and a change that fails leaves the table as
+it was.  Each table takes one writer at a time; a second one that finds its
+commit taken fails.
+
+Rows may be grouped into parts.  A change then writes only the parts it touches
+and keeps the folders of all others.  Folders that no list names any more stay
+until a housekeeping job removes them.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from collections.abc import Sequence
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-WHOLE = "all"
+#: Partition columns that only this module uses: the part of a row, and the write that stored it.
+PART, WRITE = "_part", "_write"
 # Files larger than this many rows are split; bounds file size at scale.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+FOLDERS = "part string, folder string"
+
 
 class VersionedTable:
     """A table at ``path`` on any file system that Spark reaches."""
@@ -30,64 +36,52 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _at(self, name: str):
-        return self._hadoop.Path(f"{self.path}/{name}" if name else self.path)
 
-    def _names(self, folder: str) -> list[str]:
-        if not self._files.exists(self._at(folder)):
+    def _folders(self, below: str, schema: str, pattern: str = "") -> list[str]:
+        """Folders with Parquet files under ``below``, relative to it; this lists files and runs no job."""
+        root = f"{self.path}/{below}"
+        try:
+            files = self.spark.read.schema(schema).parquet(f"{root}/{pattern}" if pattern else root).inputFiles()
+        except AnalysisException:
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._at(folder))]
+        return sorted({unquote(file).rsplit(f"/{below}/", 1)[1].rpartition("/")[0] for file in files})
 
     def version(self) -> int:
         """Number of the newest commit; 0 before the first."""
-        return max((int(name) for name in self._names("commits") if name.isdigit()), default=0)
-
-    def parts(self) -> dict[str, str]:
-        """Folder of each part in the newest commit."""
-        version = self.version()
-        if not version:
-            return {}
-        stream = self._files.open(self._at(f"commits/{version:010d}"))
-        try:
-            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return dict(line.split("\t") for line in text.splitlines() if line)
-
-    def read(self, parts: list[str] | None = None) -> DataFrame | None:
-        """The table, or only the named parts; None if there is nothing to read."""
-        held = self.parts()
-        folders = [folder for part, folder in held.items() if parts is None or part in parts]
-        # A folder named after a column gives the column back only when read from the folder above it.
-        above: dict[str, list[str]] = {}
-        for folder in folders:
-            parent, _, name = folder.rpartition("/")
-            above.setdefault("" if name.startswith("part=") or "=" not in name else parent, []).append(folder)
-        frames = [(self.spark.read.option("basePath", f"{self.path}/{parent}") if parent else self.spark.read)
-                  .parquet(*(f"{self.path}/{folder}" for folder in group)) for parent, group in above.items()]
-        return reduce(DataFrame.unionByName, frames) if frames else None
-
-    def replace(self, rows: DataFrame, parts: list[str] | None = None, part_column: str | None = None) -> None:
+        return max((int(folder.partition("=")[2]) for folder in self._folders("commits", FOLDERS)), default=0)
+
+    def parts(self) -> dict[str, list[str]]:
+        """Folders of each part in the newest commit."""
+        version, parts = self.version(), {}
+        if version:
+            for row in self.spark.read.schema(FOLDERS).parquet(f"{self.path}/commits/number={version}").collect():
+                parts.setdefault(row.part, []).append(row.folder)
+        return parts
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame | None:
+        """The table in one scan, or only the named parts; None if there is nothing to read."""
+        folders = [f"{self.path}/data/{folder}" for part, held in self.parts().items() if parts is None or part in parts
+                   for folder in held]
+        if not folders:
+            return None
+        return self.spark.read.option("basePath", f"{self.path}/data").parquet(*folders).drop(PART, WRITE)
+
+    def replace(self, rows: DataFrame, parts: Sequence[str] | None = None, part_column: str | None = None,
+                partition_by: str | None = None) -> None:
         """Put ``rows`` in place of the named parts, or of the whole table.
 
         With ``part_column`` the rows are dealt to the parts it names (the
         column itself is not kept); a named part without rows is gone.
+        ``partition_by`` names a column that the folders go by above the parts.
         """
         version, held = self.version(), self.parts()
-        folder = f"data/{uuid.uuid4().hex}"
-        if part_column is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            new = {WHOLE: folder}
-        else:
-            (rows.withColumnRenamed(part_column, "part").hint("rebalance", "part")
-             .write.partitionBy("part").parquet(f"{self.path}/{folder}"))
-            new = {name.removeprefix("part="): f"{folder}/{name}" for name in self._names(folder)
-                   if name.startswith("part=")}
-        kept = {part: at for part, at in held.items() if parts is not None and part not in parts}
-        self._commit(version + 1, kept | new)
+        columns = [column for column in (partition_by, part_column and PART) if column]
+        if part_column:
+            rows = rows.withColumnRenamed(part_column, PART)
+        new = self._write(rows, columns)
+        kept = [(part, folder) for part, folders in held.items() if parts is not None and part not in parts
+                for folder in folders]
+        self._commit(version + 1, kept + [(self._value(folder, PART), folder) for folder in new])
 
     def replace_by(self, rows: DataFrame, column: str, keep_others: bool = False) -> bool:
         """Put ``rows`` in place of the table, in a folder for each value of ``column``.
@@ -96,21 +90,33 @@ class VersionedTable:
         Without any row the table stays as it was, and the result is false.
         """
         version, held = self.version(), self.parts()
-        folder = f"data/{uuid.uuid4().hex}"
-        # Few files for each value, while adaptive execution splits a large one across tasks.
-        (rows.hint("rebalance", column).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-         .partitionBy(column).parquet(f"{self.path}/{folder}"))
-        new = {name: f"{folder}/{name}" for name in self._names(folder) if name.startswith(f"{column}=")}
+        new = [(self._value(folder, column), folder) for folder in self._write(rows, [column])]
         if new:
-            self._commit(version + 1, (held if keep_others else {}) | new)
+            replaced = {part for part, _ in new}
+            kept = [(part, folder) for part, folders in held.items() if keep_others and part not in replaced
+                    for folder in folders]
+            self._commit(version + 1, kept + new)
         return bool(new)
 
-    def _commit(self, version: int, parts: dict[str, str]) -> None:
-        draft = self._at(f"commits/draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(bytearray("".join(f"{part}\t{at}\n" for part, at in sorted(parts.items())).encode()))
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._at(f"commits/{version:010d}")):
-            raise RuntimeError(f"another writer has committed version {version} of {self.path}")
+    @staticmethod
+    def _value(folder: str, column: str) -> str:
+        """The value of a partition column in a folder's name; empty if it has no such column."""
+        return dict(level.split("=", 1) for level in folder.split("/")).get(column, "")
+
+    def _write(self, rows: DataFrame, columns: list[str]) -> list[str]:
+        """Store rows below folders by ``columns`` and a new write's name; returns the folders made."""
+        name, data = uuid.uuid4().hex, f"{self.path}/data"
+        if not columns:
+            # Written as one folder, a table without rows keeps its columns.
+            rows.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(f"{data}/{WRITE}={name}")
+            return [f"{WRITE}={name}"]
+        # Few files for each value, while adaptive execution splits a large one across tasks.
+        (rows.hint("rebalance", *columns).selectExpr("*", f"'{name}' AS {WRITE}").write.mode("append")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*columns, WRITE).parquet(data))
+        pattern = "/".join([*(f"{column}=*" for column in columns), f"{WRITE}={name}"])
+        return self._folders("data", "none string", pattern)
+
+    def _commit(self, version: int, folders: list[tuple[str, str]]) -> None:
+        # One file, so that readers see the whole list or nothing.
+        self.spark.createDataFrame(folders, FOLDERS).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.path}/commits/number={version}")

@@ -3,7 +3,7 @@
 Each micro-batch is conformed (NaN becomes null), stamped with lineage (the
 batch clock, the pitch-feed source label and the season of the game date)
 and merged into the bronze table by pitch key, a key's row being replaced only
-by a later landing.  The table is kept in parts by game day, so a batch (a week
+by a later landing.  The table is partitioned by season and, within it, kept in parts by game day, so a batch (a week
 of landings and a few late ones) rewrites only the days it reaches; rows without
 a readable date are spread over parts of their own.  Progress lives in the query's
 checkpoint folder; the merge is idempotent, so a batch replayed after a
@@ -30,7 +30,7 @@ def merge_pitch_batch(batch: DataFrame, table_path: str) -> None:
     stamped = (stamp_lineage(conform_types(batch), SOURCE_STATCAST, None, season_from="game_date")
                .withColumn("game_day", parse_ymd("game_date")))
     upsert_latest(stamped, table_path, PITCH_KEY, [F.col("landed_at").desc()],
-                  part_by="game_day", prune_column="game_pk")
+                  part_by="game_day", prune_column="game_pk", partition_by="season")
 
 
 def read_pitch_bronze(spark, table_path: str) -> DataFrame:

@@ -33,8 +33,11 @@ def part_of(column: str, keys: Sequence[str]) -> Column:
 
 
 def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[Column],
-                  part_by: str | None = None, prune_column: str | None = None) -> None:
-    """Merge ``batch`` into the table at ``path``; per key the row first under ``order`` wins."""
+                  part_by: str | None = None, prune_column: str | None = None, partition_by: str | None = None) -> None:
+    """Merge ``batch`` into the table at ``path``; per key the row first under ``order`` wins.
+
+    ``partition_by`` names a column that the table's folders go by above the parts.
+    """
     keys, table = list(keys), VersionedTable(batch.sparkSession, path)
     newest, current = latest_per_key(batch, keys, list(order)), table.read()
     if part_by is None:
@@ -55,5 +58,7 @@ def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Seque
         reached = reached.union(holding.select("part"))
     touched = [row.part for row in reached.distinct().collect()]
     before = table.read(touched) if touched else None
-    rows = newest if before is None else before.select(*batch.columns).unionByName(newest)
-    table.replace(latest_per_key(rows, keys, list(order)).withColumn("_part", part), touched, "_part")
+    # A partition column's type is read from the folders' names, and null alone has none.
+    typed = [F.col(field.name).cast(field.dataType) for field in batch.schema]
+    rows = newest if before is None else before.select(*typed).unionByName(newest)
+    table.replace(latest_per_key(rows, keys, list(order)).withColumn("part", part), touched, "part", partition_by)

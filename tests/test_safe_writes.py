@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sportlake.operators.checks import check_freshness
+from sportlake.operators.checks import check_freshness, check_partitions
 from sportlake.plans.ingest import backfill_statcast, read_backfill
 from sportlake.sinks.bronze import Lake
 from sportlake.sinks.serving import LakeServing
 from sportlake.sinks.versions import VersionedTable
 from sportlake.sources import statsapi
 from sportlake.streaming import daily_counts
+from sportlake.streaming.pitch_bronze import merge_pitch_batch
 from sportlake.streaming.upsert import upsert_latest
 
 GAME = "game_id long, day date, score int, at int"
@@ -56,10 +57,15 @@ def test_daily_counts_do_not_depend_on_batches(spark, scratch):
     pitch = lambda n, at: (1, 1, n, "2024-05-01", "BOS", at)
     batches = [[pitch(1, noon)], [pitch(2, noon), pitch(1, noon + timedelta(days=40))], [pitch(3, noon - timedelta(minutes=5))],
                [pitch(4, noon + timedelta(days=20)), (1, 1, 5, "TBD", "BOS", noon)]]
-    for batch in batches:
-        daily_counts.merge_landings_batch(spark.createDataFrame(batch, schema), path)
+    # Landed again under another day and team, a pitch still counts once, where it first did.
+    batches.append([(1, 1, 1, "2024-05-02", "NYY", noon + timedelta(days=1))])
+    for epoch, batch in enumerate([*batches, batches[-1]]):
+        daily_counts.merge_landings_batch(spark.createDataFrame(batch, schema), path, min(epoch, 4))
     assert [tuple(r) for r in daily_counts.daily_counts(spark, path).collect()] == [(date(2024, 5, 1), "BOS", 3)]
-    assert [r.pitch_number for r in daily_counts.late_pitches(spark, path).collect()] == [4]
+    assert [r.pitch_number for r in spark.read.parquet(daily_counts.late_table(path)).collect()] == [4]
+    # The day closed with the second batch; it is given out once, though a batch was repeated.
+    closed = spark.read.parquet(daily_counts.closed_table(path)).drop("batch").collect()
+    assert [tuple(r) for r in closed] == [(date(2024, 5, 1), "BOS", 2)]
 
 
 def test_extended_backfill_loads_the_missing_days(spark, sf01, scratch):
@@ -105,3 +111,23 @@ def test_failed_bronze_and_serving_writes_keep_the_tables(spark, scratch):
     assert lake.write(spark.createDataFrame([(3, 2024)], lines.schema), "mlb", "batting", mode="seasons").rows == 1
     assert sorted(map(tuple, lake.read("mlb", "batting").select("player", "season").collect())) == [(1, 2023), (3, 2024)]
     assert serving.read("raw_mlb", "batting").count() == 2
+    serving.replace(lines.limit(0), "raw_mlb", "batting")
+    assert serving.read("raw_mlb", "batting").schema == lines.schema
+
+
+def test_seasons_loaded_one_by_one_lie_in_season_folders(spark, scratch):
+    lake = Lake(spark, scratch)
+    for season in (2022, 2023, 2022):
+        lake.write(spark.createDataFrame([(1, season), (2, season)], "player long, season int"), "mlb", "batting", mode="seasons")
+    report = check_partitions({"batting": lake.read("mlb", "batting")}).collect()
+    assert sorted((r.season, r.rows, r.files, r.ok) for r in report) == [(2022, 2, 1, True), (2023, 2, 1, True)]
+
+
+def test_backfill_and_stream_tables_have_season_folders(spark, sf01, scratch):
+    pitches, lake = spark.read.parquet(f"{sf01}/pitches.parquet"), Lake(spark, f"{scratch}/lake")
+    backfill_statcast(pitches, lake, "2023-08-25", "2024-05-10", "2024-06-01T00:00:00")
+    merge_pitch_batch(pitches.where("game_date > '2024-09-20' OR game_date < '2018-04-10'"), f"{scratch}/stream")
+    merge_pitch_batch(pitches.where("game_date > '2024-09-25' OR game_date < '2018'"), f"{scratch}/stream")
+    for table in (read_backfill(lake), VersionedTable(spark, f"{scratch}/stream").read()):
+        assert table.schema["season"].dataType.simpleString() == "int"
+        assert all(row.ok for row in check_partitions({"pitches": table}).collect())
