@@ -140,17 +140,19 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     kept = _discounted("c", discounts(_times(pairs)))
     sizes = words.select(F.col("key").alias("context"), F.col("c").alias("size")).where(F.col("key") != int(END))
     sizes = sizes.union(words.where(F.col("key") == int(END)).select(F.lit(int(START)), "c"))
-    rated = scratch.store(pairs.join(words.select(F.col("key").alias("word"), "p"), "word").join(sizes, "context")
+    # Words and pairs grow with the corpus: their joins are merged, never broadcast from a small estimate.
+    rated = scratch.store(pairs.join(words.select(F.col("key").alias("word"), "p").hint("merge"), "word")
+                          .join(sizes.hint("merge"), "context")
                           .select("key", "c", "context", "p", (kept / F.col("size")).alias("q")))
     # What the stored pairs leave of a context, over what their words leave of the word frequencies.
     weights = scratch.store(rated.groupBy("context").agg(
         F.log10(F.greatest(1 - F.sum("q"), F.lit(1e-12)) / F.greatest(1 - F.sum("p"), F.lit(1e-12))).alias("weight")))
 
     # Terms say by how much a text's score exceeds that of as many unknown words.
-    of_words = words.join(weights.withColumnRenamed("context", "key"), "key", "left").select(
+    of_words = words.join(weights.withColumnRenamed("context", "key").hint("merge"), "key", "left").select(
         "key", "c", (F.log10("p") + F.coalesce("weight", F.lit(0.0)) - unknown).alias("model"),
         F.log10(F.col("c") + 1.0).alias("base"), F.lit(1).alias("known"))
-    of_pairs = rated.join(weights, "context").select(
+    of_pairs = rated.join(weights.hint("merge"), "context").select(
         "key", "c", (F.log10("q") - F.log10("p") - F.col("weight")).alias("model"), F.lit(0.0).alias("base"),
         F.lit(0).alias("known"))
     terms = scratch.store(of_words.union(of_pairs))
@@ -162,10 +164,10 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
         lambda batches: _looked_up(batches, frequent, values, rest),
         "row long, key long, n long" if rest else
         "row long, doc_id long, held_out boolean, n_tokens long, model double, base double, known double")
-    looked_up = split(True).join(terms, "key").groupBy("row").agg(
+    looked_up = split(True).join(terms.hint("merge"), "key").groupBy("row").agg(
         *(F.sum(F.col("n") * F.col(name)).alias(f"more_{name}") for name in ("model", "base", "known")))
     both = lambda name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0))
-    return split(False).join(looked_up, "row", "left").select(
+    return split(False).join(looked_up.hint("merge"), "row", "left").select(
         "doc_id", "held_out", "n_tokens", both("known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (both("base") + F.col("n_tokens") * least).alias("base_score"),
         (both("model") + F.col("n_tokens") * unknown + start).alias("score"))
