@@ -252,6 +252,30 @@ def league_standings(stg_league_games: DataFrame, franchises: DataFrame) -> Data
                       "ot_losses", "points", "win_pct", F.rank().over(div).cast("int").alias("division_rank"))
 
 
+def fct_nfl_team_efficiency(stg_plays: DataFrame) -> DataFrame:
+    """Football team efficiency per season from passing and running plays.
+
+    A play counts for its offence and its defence, so each is split into two
+    sides that are summed up before the shuffle.  A side without a team code
+    is left out, as are plays of unlisted games; with nothing to average a
+    rate is null.
+    """
+    plays = stg_plays.where(F.col("play_type").isin("pass", "run") & F.col("season").isNotNull())
+    sides = plays.select("season", "play_type", "yards_gained", "epa", F.explode(F.array(
+        F.struct(F.col("posteam").alias("team"), F.lit(True).alias("offence")),
+        F.struct(F.col("defteam").alias("team"), F.lit(False).alias("offence")))).alias("side"))
+    sides = sides.select("*", "side.*").where(F.col("team").isNotNull())
+    offence, epa = F.col("offence"), F.col("epa")
+    return sides.groupBy("team", "season").agg(
+        F.count_if(offence).alias("off_plays"),
+        F.avg(F.when(offence, epa)).alias("off_epa_per_play"),
+        F.avg(F.when(offence, (epa > 0).cast("int"))).alias("off_success_rate"),
+        F.avg(F.when(offence, F.col("yards_gained"))).alias("off_yards_per_play"),
+        F.avg(F.when(offence, (F.col("play_type") == "pass").cast("int"))).alias("off_pass_rate"),
+        F.count_if(~offence).alias("def_plays"),
+        F.avg(F.when(~offence, epa)).alias("def_epa_per_play"))
+
+
 def fct_nfl_player_weekly(stg_player_games: DataFrame, stg_rosters: DataFrame) -> DataFrame:
     """Football player weeks with the roster attributes in force that week.
 

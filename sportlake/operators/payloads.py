@@ -2,19 +2,21 @@
 
 ``merge_player_stats`` puts batters' expected statistics beside their summed
 counting stats.  ``merge_counting_stats`` keeps a keyed serving table current
-from fetched pages: the current table and the new rows are reduced to the newest
-row per key, which becomes the table's next version in one step.  Rows are never deleted and merging the same pages
-twice changes nothing.
+from fetched pages: the newest row per key stays, and only the parts of the table
+that hold a fetched key are written anew.  Rows are never deleted and merging the
+same pages twice changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportlake.operators.staging import latest_per_key
 from sportlake.sinks.versions import VersionedTable
 from sportlake.sources import statsapi
+from sportlake.streaming.upsert import upsert_latest
 
 COUNTING_KEY = ("player_id", "season", "team")
 COUNTING_COLUMNS = ("player_id", "season", "team", "games", "at_bats", "hits", "home_runs", "avg",
@@ -33,6 +35,25 @@ def merge_player_stats(expected: DataFrame, counting: DataFrame) -> DataFrame:
             .withColumn("matched", F.coalesce("matched", F.lit(False))))
 
 
+#: Columns kept of an expected-stats line, and what is summed over a player's counting rows.
+EXPECTED_COLUMNS = ("extract_id", "line_no", "player_id", "player_name", "season", "ba", "est_ba", "slg", "est_slg",
+                    "woba", "est_woba")
+BATTING_SUMS = ("games", "strikeouts", "at_bats", "hits", "home_runs")
+PITCHING_SUMS = ("games", "strikeouts", "wins", "losses", "earned_runs", "outs")
+
+
+def official_stats(expected: DataFrame, counting: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Every expected-stats line with its player's counting stats of that season, summed over teams.
+
+    ``matched`` tells whether the player has counting rows at all; a player
+    listed twice keeps both lines.
+    """
+    totals = counting.groupBy("player_id", "season").agg(
+        *[F.sum(column).cast("bigint").alias(column) for column in sums], F.lit(True).alias("matched"))
+    return (expected.select(*EXPECTED_COLUMNS).join(totals, ["player_id", "season"], "left")
+            .select(*EXPECTED_COLUMNS, *sums, F.coalesce("matched", F.lit(False)).alias("matched")))
+
+
 def merge_counting_stats(spark: SparkSession, stats_pages: DataFrame, table_path: str) -> DataFrame:
     """Merge hitting pages into the keyed table at ``table_path``; returns it read back.
 
@@ -44,11 +65,6 @@ def merge_counting_stats(spark: SparkSession, stats_pages: DataFrame, table_path
     """
     incoming = statsapi.hitting_rows(statsapi.page_splits(statsapi.valid_pages(stats_pages, "hitting")))
     incoming = incoming.select(*COUNTING_COLUMNS, "page_id", "split_pos")
-    table = VersionedTable(spark, table_path)
-    current = table.read()
-    rows = (incoming if current is None
-            else current.select(*COUNTING_COLUMNS, "page_id", "split_pos").unionByName(incoming))
-    newest = latest_per_key(rows, COUNTING_KEY, [F.col("fetched_at").desc(), F.col("page_id").desc(),
-                                                 F.col("split_pos").desc()])
-    table.replace(newest)
-    return table.read()
+    upsert_latest(incoming, table_path, COUNTING_KEY,
+                  [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("split_pos").desc()])
+    return VersionedTable(spark, table_path).read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sportlake.operators import marts, staging
 from sportlake.operators.ratings import team_power_ratings as rate_teams
 from sportlake.plans.landing import Landing
+from sportlake.session import run_dir
 
 
 def stage_league_games(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -36,6 +37,13 @@ def fct_nfl_team_season(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.fct_nfl_team_season(staging.stage_league_games(Landing(spark, landing_dir).league_games))
 
 
+def fct_nfl_team_efficiency(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Football team efficiency per season, saved as a mart table."""
+    path = f"{run_dir(spark, 'fct_nfl_team_efficiency')}/marts/fct_nfl_team_efficiency"
+    marts.fct_nfl_team_efficiency(stage_plays(spark, landing_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def fct_nfl_player_weekly(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Football player weeks with roster attributes."""
     land = Landing(spark, landing_dir)

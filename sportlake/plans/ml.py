@@ -227,6 +227,30 @@ def game_winner_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _winner_run(spark, landing_dir, "game_winner_run")[0]
 
 
+def predict_upcoming_games(spark: SparkSession, landing_dir: str,
+                           params: models.BoostParams = WINNER_DEFAULTS) -> DataFrame:
+    """The home team's chance in every football game still to be played, by a model of all finished games.
+
+    A game keeps a null probability if a team has no record of the previous
+    season; all do if the finished games hold no home win or no home loss.
+    The model and the predictions are saved.
+    """
+    root = run_dir(spark, "predict_upcoming_games")
+    games = _saved(staging.stage_league_games(Landing(spark, landing_dir).league_games), f"{root}/games")
+    finished = _saved(feat.nfl_game_features(games).dropna(subset=list(feat.GAME_FEATURES)), f"{root}/features")
+    won = finished.agg(F.min("home_win").alias("least"), F.max("home_win").alias("most")).first()
+    model = None
+    if won.least != won.most:
+        model = models.fit_classifier(finished, feat.GAME_FEATURES, "home_win", params)
+        model.write().overwrite().save(f"{root}/model")
+    predicted = models.predict_classification(model, feat.upcoming_nfl_games(games), feat.GAME_FEATURES,
+                                              "home_win_probability")
+    winner = (F.when(F.col("home_win_probability") >= 0.5, F.col("home_team"))
+              .when(F.col("home_win_probability") < 0.5, F.col("away_team")))
+    return _saved(predicted.select("game_id", "season", "game_date", "home_team", "away_team", "home_win_probability",
+                                   winner.alias("predicted_winner")), f"{root}/predictions")
+
+
 def propose_pitch_types(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A proposed type for every pitch of the latest season, learned from the typed pitches of earlier seasons.
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sportlake.operators import payloads
-from sportlake.plans import ingest
+from sportlake.plans import ingest, publish
 from sportlake.plans.landing import Landing
 from sportlake.plans.pipelines import RUN_CLOCK, latest_season, run_stores
 from sportlake.sources import leaderboard, statsapi
@@ -55,3 +56,24 @@ def upsert_counting_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
     payloads.merge_counting_stats(spark, land.stats_pages, path)
     merged = payloads.merge_counting_stats(spark, land.stats_pages, path)
     return merged.select(*payloads.COUNTING_COLUMNS)
+
+
+OFFICIAL_COLUMNS = (*payloads.EXPECTED_COLUMNS, *dict.fromkeys(payloads.BATTING_SUMS + payloads.PITCHING_SUMS),
+                    "matched", "source", "ingested_at")
+
+
+def refresh_official_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Land and publish the latest season of official stats; returns the rows of both serving tables."""
+    land = Landing(spark, landing_dir)
+    lake, serving = run_stores(spark, "refresh_official_stats")
+    tables = publish.refresh_official_stats(land.leaderboard_csv, land.stats_pages, lake, serving,
+                                            latest_season(land.leaderboard_csv), RUN_CLOCK)
+    if not tables:
+        raise ValueError("the latest season has no readable leaderboard line")
+    rows = None
+    for table in tables:
+        copy = serving.read("raw_mlb", table)
+        copy = copy.select(F.lit(table).alias("table"), *[
+            F.col(c) if c in copy.columns else F.lit(None).cast("bigint").alias(c) for c in OFFICIAL_COLUMNS])
+        rows = copy if rows is None else rows.unionByName(copy)
+    return rows

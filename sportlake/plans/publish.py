@@ -15,9 +15,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sportlake.operators import payloads
+from sportlake.plans import ingest
 from sportlake.sinks.bronze import Lake, WriteResult
 from sportlake.sinks.serving import ServingStore
-from sportlake.plans import ingest
+from sportlake.sources import statsapi
+from sportlake.sources.leaderboard import split_leaderboard
 
 MLB_TABLES = ("statcast", "batting", "pitching", "schedules")
 
@@ -43,6 +46,40 @@ def publish_domain(lake: Lake, serving: ServingStore, namespace: str = "mlb",
     return lake.spark.createDataFrame(report, "table string, rows bigint")
 
 
+#: Bronze tables of official stats: leaderboard role, reader of the counting stats, and what is summed of them.
+OFFICIAL_TABLES = {
+    "batting": ("batter", statsapi.read_counting_hitting, payloads.BATTING_SUMS),
+    "pitching": ("pitcher", statsapi.read_counting_pitching, payloads.PITCHING_SUMS)}
+
+
+def refresh_official_stats(leaderboard_csv: DataFrame, stats_pages: DataFrame, lake: Lake, serving: ServingStore,
+                           season: int, as_of: datetime | str | None = None, namespace: str = "mlb",
+                           schema: str = "raw_mlb") -> list[str]:
+    """Land one season of official batting and pitching stats, then publish both tables.
+
+    A table holds every accepted leaderboard line of its role with the
+    player's counting stats; rejected lines go to ``<table>_rejected``.  Both
+    tables are replaced, so a rerun doubles nothing.  Returns the tables
+    published: a role without accepted lines has none and leaves its old one.
+    """
+    lines = leaderboard_csv.where(F.col("season") == season)
+
+    def land(table: str) -> WriteResult:
+        role, read_counting, sums = OFFICIAL_TABLES[table]
+        accepted, rejected = split_leaderboard(lines, role)
+        lake.write(rejected.withColumn("season", F.lit(season)), namespace, f"{table}_rejected")
+        merged = payloads.official_stats(accepted, read_counting(stats_pages), sums)
+        return ingest.ingest_dataset(merged, lake, namespace, table, ingest.SOURCE_EXPECTED.format(role=role),
+                                     as_of=as_of)
+
+    lake.create_namespace(namespace)
+    with ThreadPoolExecutor(max_workers=len(OFFICIAL_TABLES)) as pool:
+        landed = dict(zip(OFFICIAL_TABLES, pool.map(land, OFFICIAL_TABLES), strict=True))
+    written = [table for table, result in landed.items() if result.status == "written"]
+    publish_domain(lake, serving, namespace, schema, written)
+    return written
+
+
 @dataclass(frozen=True)
 class Dataset:
     """One dataset of a refresh: its bronze table name and how to ingest it."""

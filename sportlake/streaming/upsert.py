@@ -6,10 +6,12 @@ new version of these parts in one step (see :mod:`sportlake.sinks.versions`),
 so a write that fails loses nothing, and a batch replayed after a failure gives
 the same table.  Keys are compared with null-safe equality.
 
-Touched parts are those of the batch's rows and those that hold one of its
-keys now: a key whose part changes between landings leaves its old one.
-``prune_column``, such as a game id, bounds where the batch's keys can be, so
-Parquet skips the row groups outside.
+Rows are dealt to parts by a hash of the first key column, so that a batch about
+a few games reads and writes the parts of these games alone.  A table may go by
+another column instead, such as a date.  Then touched parts are those of the
+batch's rows and those that hold one of its keys now: a key whose part changes
+between landings leaves its old one.  ``prune_column``, such as a game id, bounds
+where the batch's keys can be, so Parquet skips the row groups outside.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from sportlake.sinks.versions import VersionedTable
 
 #: Parts that share the rows without a value to deal them by.
 UNDATED_PARTS = 64
+#: Parts of a table that is dealt by its first key column; fixed for the life of the table.
+KEY_PARTS = 32
 
 
 def part_of(column: str, keys: Sequence[str]) -> Column:
@@ -40,14 +44,10 @@ def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Seque
     """
     keys, table = list(keys), VersionedTable(batch.sparkSession, path)
     newest, current = latest_per_key(batch, keys, list(order)), table.read()
-    if part_by is None:
-        rows = newest if current is None else current.select(*batch.columns).unionByName(newest)
-        table.replace(latest_per_key(rows, keys, list(order)))
-        return
-    part = part_of(part_by, keys)
-    # One name per touched part: bounded by the days that a batch reaches.
+    part = part_of(part_by, keys) if part_by else F.pmod(F.xxhash64(keys[0]), F.lit(KEY_PARTS)).cast("string")
+    # One name per touched part: bounded by the days that a batch reaches, or by the number of parts.
     reached = newest.select(part.alias("part"))
-    if current is not None:
+    if part_by and current is not None:
         held = current
         if prune_column is not None:
             low, high = newest.agg(F.min(prune_column), F.max(prune_column)).first()

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 LANDED = ("pitches", "batting_lines", "pitching_lines", "team_games", "franchises",
-          "leaderboard_csv", "stats_pages", "league_games", "player_games", "rosters", "plays")
+          "leaderboard_csv", "stats_pages", "league_games", "player_games", "player_game_landings", "rosters", "plays")
 
 
 def duck(sql: str, landing_dir: str) -> pd.DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -132,3 +134,30 @@ def test_backtest_predicts_each_season_from_earlier_ones(spark, sf1):
     spark.catalog.refreshByPath(ml.run_table(spark, "strikeouts"))
     after = {row.run_id for row in spark.read.parquet(ml.run_table(spark, "strikeouts")).collect()}
     assert after == before | again and len(again) == len(found) and not again & before
+
+
+def test_upcoming_games_favour_the_team_that_won_before(spark, scratch):
+    # Made-up seasons of eight teams in which the team listed first always wins.
+    games, teams = [], [f"T{i}" for i in range(8)]
+    for season in (2020, 2021, 2022):
+        for i, j in itertools.permutations(range(8), 2):
+            played = season < 2022
+            score = ((20, 10) if i < j else (10, 20)) if played else (None, None)
+            games.append((len(games), "nfl", season, "REG", 1, f"{season}-10-01", "13:00", teams[i], teams[j], *score, 0,
+                          "Home", datetime(2023, 1, 1)))
+    games.append((len(games), "nfl", 2022, "REG", 1, None, "13:00", "NEW", "T0", None, None, 0, "Home", datetime(2023, 1, 1)))
+    schema = ("game_id long, sport string, season int, game_type string, week int, gameday string, gametime string, "
+              "home_team string, away_team string, home_score int, away_score int, overtime int, location string, "
+              "landed_at timestamp")
+    rows = spark.createDataFrame(games, schema)
+    rows.write.parquet(f"{scratch}/league_games.parquet")
+    found = ml.predict_upcoming_games(spark, scratch, models.BoostParams(n_trees=5, max_depth=3)).collect()
+    assert len(found) == 57
+    by_teams = {(row.home_team, row.away_team): row for row in found}
+    assert by_teams["NEW", "T0"].home_win_probability is None and by_teams["NEW", "T0"].predicted_winner is None
+    right = sum(by_teams[teams[i], teams[j]].predicted_winner == teams[min(i, j)] for i, j in itertools.permutations(range(8), 2))
+    assert right >= 50
+    # Without finished games that have a past there is no model, and every game keeps an empty prediction.
+    rows.where("season <> 2020").write.parquet(f"{scratch}/short/league_games.parquet")
+    found = ml.predict_upcoming_games(spark, f"{scratch}/short").collect()
+    assert len(found) == 57 and all(row.home_win_probability is None for row in found)

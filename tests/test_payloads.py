@@ -11,7 +11,7 @@ from sportlake.sources.leaderboard import split_leaderboard
 from tests.compare import assert_same
 
 QUERIES = ["read_expected_stats", "ingest_expected_stats", "read_counting_hitting",
-           "read_counting_pitching", "merge_player_stats", "upsert_counting_stats"]
+           "read_counting_pitching", "merge_player_stats", "upsert_counting_stats", "refresh_official_stats"]
 
 
 @pytest.mark.parametrize("name", QUERIES)

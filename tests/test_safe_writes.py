@@ -16,6 +16,7 @@ from sportlake.sinks.versions import VersionedTable
 from sportlake.sources import statsapi
 from sportlake.streaming import daily_counts
 from sportlake.streaming.pitch_bronze import merge_pitch_batch
+from sportlake.streaming.player_game_logs import merge_player_games_batch
 from sportlake.streaming.upsert import upsert_latest
 
 GAME = "game_id long, day date, score int, at int"
@@ -131,3 +132,27 @@ def test_backfill_and_stream_tables_have_season_folders(spark, sf01, scratch):
     for table in (read_backfill(lake), VersionedTable(spark, f"{scratch}/stream").read()):
         assert table.schema["season"].dataType.simpleString() == "int"
         assert all(row.ok for row in check_partitions({"pitches": table}).collect())
+
+
+def test_a_batch_rewrites_only_the_parts_of_its_keys(spark, scratch):
+    path, table = f"{scratch}/games", VersionedTable(spark, f"{scratch}/games")
+    upsert_latest(spark.createDataFrame([(i, None, 1, 1) for i in range(40)], GAME), path, ["game_id"], newest())
+    before = table.parts()
+    upsert_latest(spark.createDataFrame([(7, None, 2, 2)], GAME), path, ["game_id"], newest())
+    after = table.parts()
+    assert sum(before[part] != after[part] for part in before) == 1 and before.keys() == after.keys()
+    assert [row[2] for row in rows_of(spark, path)] == [2 if i == 7 else 1 for i in range(40)]
+
+
+def test_player_lines_keep_the_latest_landing_in_any_order(spark, scratch):
+    # Made-up game lines: a partial one, its final form with a value taken back, and one of another player.
+    schema = "game_id long, player_id long, player_name string, minutes double, points int, fantasy_points double, landed_at int"
+    early, late = (1, 5, " Ann Lee", 12.0, 8, 3.0, 10), (1, 5, "Ann Lee ", float("nan"), None, 9.5, 20)
+    other = (1, 6, "Bo Day", 30.0, 2, float("nan"), 15)
+    tables = []
+    for name, batches in (("in order", [[early], [late, other]]), ("late", [[late, late], [early, other], [early]])):
+        path = f"{scratch}/{name}"
+        for batch in batches:
+            merge_player_games_batch(spark.createDataFrame(batch, schema), path)
+        tables.append(rows_of(spark, path))
+    assert tables[0] == tables[1] == [(1, 5, "Ann Lee", None, None, 9.5, 20), (1, 6, "Bo Day", 30.0, 2, None, 15)]
