@@ -10,8 +10,7 @@ Each host counts once, however many pages it has.
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,8 +22,6 @@ from sportlake.llm.scratch import Scratch
 #: Words that mark a host as unwanted.
 SEED_WORDS = ("adult", "ads", "bet", "bets", "casino", "gambling", "malware", "phishing", "pills", "porn", "spam",
               "viagra", "warez", "xxx")
-#: Most frequent words that the word model and the classifier keep.
-MOST_WORDS = 50_000
 LONGEST_WORD = 24
 
 
@@ -51,10 +48,13 @@ def parse_urls(pages: DataFrame) -> DataFrame:
 
 
 class WordSplitter:
-    """Splits a name into its likeliest words under a unigram model; unknown stretches stay whole."""
+    """Splits a name into its likeliest words under a unigram model; unknown stretches stay whole.
 
-    def __init__(self, counts: dict[str, int]) -> None:
-        total = sum(counts.values()) + 1
+    ``counts`` needs only the words that the names hold, if ``total`` gives the occurrences of all words.
+    """
+
+    def __init__(self, counts: dict[str, int], total: int | None = None) -> None:
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {word: -math.log(n / total) for word, n in counts.items()}
         self.unknown = math.log(total) + 2
 
@@ -76,14 +76,29 @@ class WordSplitter:
             end = back[end]
         return words[::-1]
 
-    def words(self, host: str) -> list[str]:
-        """Words of a host name without its last label."""
-        return [word for piece in re.split(r"[^a-z]+", host.rpartition(".")[0]) if piece for word in self.split(piece)]
+
+#: All stretches of a name that may be a word.
+STRETCHES = f"""array_distinct(flatten(transform(sequence(1, length(piece)), start ->
+    transform(sequence(1, least({LONGEST_WORD}, length(piece) - start + 1)), size -> substr(piece, start, size)))))"""
 
 
-def _top(words: DataFrame, sums: Iterable[Column]) -> list:
-    """Sums of the most frequent words; never more than ``MOST_WORDS`` rows."""
-    return words.groupBy("word").agg(F.count("*").alias("n"), *sums).orderBy(F.desc("n"), "word").limit(MOST_WORDS).collect()
+def _split_pieces(pieces: DataFrame, model: DataFrame) -> DataFrame:
+    """``(piece, word)`` for every word of each distinct ``piece``, split under the counts ``model(word, n)``."""
+    total = model.agg(F.sum("n")).first()[0]
+    known = (pieces.select("piece", F.explode(F.expr(STRETCHES)).alias("word")).join(model, "word")
+             .groupBy("piece").agg(F.collect_list("word").alias("known"), F.collect_list("n").alias("counts")))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("piece").to_pylist()
+            rows = zip(names, batch.column("known").to_pylist(), batch.column("counts").to_pylist(), strict=True)
+            words = [WordSplitter(dict(zip(known or (), counts or (), strict=True)), total).split(name)
+                     for name, known, counts in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("piece"), pa.array(words, pa.list_(pa.string()))],
+                                             names=["piece", "words"])
+
+    return (pieces.join(known, "piece", "left").select("piece", "known", "counts")
+            .mapInArrow(split, "piece string, words array<string>").select("piece", F.explode("words").alias("word")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], seeds: Sequence[str] = SEED_WORDS) -> DataFrame:
@@ -98,49 +113,39 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], seeds: Sequence[str] = S
     """
     scratch = Scratch(pages.sparkSession, "urls")
     parsed = parse_urls(pages.select("page_id", "url"))
-    path_words = F.array_distinct(F.expr("regexp_extract_all(lower(path), '[a-z]+', 0)"))
-    hosts = scratch.store(parsed.where("host <> ''").groupBy("host").agg(F.count("*").alias("pages")))
+    hosts = scratch.store(parsed.where("host <> ''").select("host").distinct())
 
-    pieces = hosts.select(F.explode(F.expr("regexp_extract_all(host, '[a-z]+', 0)")).alias("word"))
+    pieces = hosts.select(F.explode(F.expr("regexp_extract_all(host, '[a-z]+', 0)")).alias("word")).groupBy("word")
     # A piece that only one host has may itself be several words run together.
-    splitter = WordSplitter({row.word: row.n for row in _top(pieces, []) if row.n > 1} | {seed: 10 for seed in seeds})
-    wanted = frozenset(seeds)
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [splitter.words(host) for host in batch.column("host").to_pylist()]
-            unwanted = [int(not wanted.isdisjoint(found)) for found in words]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array(words, pa.list_(pa.string())), pa.array(unwanted, pa.int32())],
-                names=["host", "words", "unwanted"])
-
-    named = scratch.store(hosts.select("host").mapInArrow(split, "host string, words array<string>, unwanted int"))
-    of_paths = parsed.where("host <> ''").select("host", F.explode(path_words).alias("word")).distinct()
-    marked = (named.select("unwanted", F.explode(F.array_distinct("words")).alias("word"))
-              .union(of_paths.join(named, "host").select("unwanted", F.concat(F.lit("/"), "word"))))
-    counted = _top(marked, [F.sum("unwanted").alias("bad")])
-    classes = named.agg(F.count("*").alias("n"), F.coalesce(F.sum("unwanted"), F.lit(0)).alias("bad")).first()
-    bad, good = sum(row.bad for row in counted), sum(row.n - row.bad for row in counted)
-    odds = {row.word: math.log((row.bad + 0.5) / (bad + 0.5 * len(counted)))
-            - math.log((row.n - row.bad + 0.5) / (good + 0.5 * len(counted))) for row in counted}
-    prior = math.log((classes.bad + 1) / (classes.n - classes.bad + 1))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_host: dict[str, float] = {}
-        for batch in batches:
-            found = []
-            for host, words in zip(batch.column("host").to_pylist(), batch.column("words").to_pylist(), strict=True):
-                if host not in of_host:
-                    if len(of_host) > 100_000:
-                        of_host.clear()
-                    of_host[host] = prior + sum(odds.get(word, 0.0) for word in set(splitter.words(host)))
-                found.append(of_host[host] + sum(odds.get("/" + word, 0.0) for word in words) if host else prior)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in ("page_id", "host", "path")), pa.array(found, pa.float64())],
-                names=["page_id", "host", "path", "odds"])
-
-    scored = (parsed.select(F.col("page_id").cast("long"), "host", "path", path_words.alias("words"))
-              .mapInArrow(judge, "page_id long, host string, path string, odds double"))
+    common = pieces.agg(F.count("*").alias("n")).where((F.col("n") > 1) & ~F.col("word").isin(*seeds))
+    model = scratch.store(common.union(pages.sparkSession.createDataFrame([(seed, 10) for seed in seeds], "word string, n long")))
+    # The last label, such as org, says nothing about one host.
+    named = hosts.select("host", F.explode(F.expr(
+        "regexp_extract_all(regexp_extract(host, '(?s)^(.*)[.][^.]*$', 1), '[a-z]+', 0)")).alias("piece"))
+    split = scratch.store(_split_pieces(named.select("piece").distinct(), model))
+    of_hosts = scratch.store(named.join(split, "piece").select("host", "word").distinct())
+
+    unwanted = of_hosts.where(F.col("word").isin(*seeds)).select("host", F.lit(1).alias("bad")).distinct()
+    path_words = F.explode(F.expr("array_distinct(regexp_extract_all(lower(path), '[a-z]+', 0))"))
+    on_hosts = parsed.where("host <> ''").select("host", "path").distinct().select(
+        "host", path_words.alias("word")).distinct().withColumn("word", F.concat(F.lit("/"), "word"))
+    counts = scratch.store(of_hosts.union(on_hosts).join(unwanted, "host", "left").groupBy("word").agg(
+        F.count("*").alias("n"), F.count("bad").alias("bad")))
+    n_hosts, n_bad = hosts.count(), unwanted.count()
+    prior = math.log((n_bad + 1) / (n_hosts - n_bad + 1))
+    seen = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"),
+                      F.coalesce(F.sum(F.col("n") - F.col("bad")), F.lit(0)).alias("good")).first()
+    odds = counts.select("word", (F.log((F.col("bad") + 0.5) / (seen.bad + 0.5 * seen.words))
+                                  - F.log((F.col("n") - F.col("bad") + 0.5) / (seen.good + 0.5 * seen.words))).alias("odds"))
+
+    host_odds = of_hosts.join(odds, "word").groupBy("host").agg(F.sum("odds").alias("of_host"))
+    paths = parsed.where("host <> ''").select("path").distinct()
+    path_odds = (paths.select("path", path_words.alias("word")).withColumn("word", F.concat(F.lit("/"), "word"))
+                 .join(odds, "word").groupBy("path").agg(F.sum("odds").alias("of_path")))
+    # Rounded, as the order in which odds are added up may differ from run to run.
+    total = F.round(prior + F.coalesce("of_host", F.lit(0.0)) + F.coalesce("of_path", F.lit(0.0)), 9)
+    scored = parsed.join(host_odds, "host", "left").join(path_odds, "path", "left").select(
+        F.col("page_id").cast("long"), "host", "path", F.when(F.col("host") == "", prior).otherwise(total).alias("odds"))
     rule, verdict = F.lit(None).cast("string"), F.when((F.col("odds") > 0) & (F.col("host") != ""), "block").otherwise("allow")
     for each in sorted(rules, key=lambda r: len(r.site)):
         rule, verdict = F.when(each.fits(), each.site).otherwise(rule), F.when(each.fits(), each.verdict).otherwise(verdict)
