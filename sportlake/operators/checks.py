@@ -7,6 +7,7 @@ reaches the driver), so it costs about one scan of the checked table.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,41 +97,60 @@ def reconcile_counts(sources: Mapping[str, DataFrame], targets: Mapping[str, Dat
     return out.withColumn("ok", F.abs("diff") <= tolerance)
 
 
-def row_counts_by_hash(df: DataFrame) -> DataFrame:
-    """``(h1, h2, n)``: how often each row occurs, the row given by 128 bits of hash.
+#: Groups that the rows of two copies are dealt to by hash; what a task sends on is bounded by it.
+DIGEST_GROUPS = 1 << 13
+
+
+def _row_hashes(df: DataFrame) -> DataFrame:
+    """``(h1, h2)``: each row as 128 bits of hash.
 
     Hashes skip nulls, so the places of a row's nulls are hashed too.
     """
     nulls = [F.col(c).isNull() for c in df.columns]
     return df.select(F.xxhash64(*df.columns, *nulls).alias("h1"),
-                     F.xxhash64(F.lit("second"), *nulls, *df.columns).alias("h2")).groupBy("h1", "h2").agg(
-                         F.count(F.lit(1)).alias("n"))
+                     F.xxhash64(F.lit("second"), *nulls, *df.columns).alias("h2"))
+
+
+def _compare_copy(first: DataFrame, second: DataFrame) -> tuple[int, int, int, int]:
+    """Rows of both copies, and rows that only the first and only the second has.
+
+    Each copy is summed up to one digest per group of row hashes before the
+    shuffle.  Groups whose digests agree hold the same rows; only the row
+    hashes of the others are shuffled and counted one by one.
+    """
+    rows = (_row_hashes(first).select("*", F.lit(1).alias("side"))
+            .unionByName(_row_hashes(second).select("*", F.lit(-1).alias("side")))
+            .withColumn("group", F.pmod("h1", F.lit(DIGEST_GROUPS))))
+    # Sums of 32-bit halves cannot overflow, and unlike exclusive or they tell repeated rows apart.
+    halves = [half for h in (F.col("h1"), F.col("h2")) for half in (h.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]
+    differences = [F.sum(F.col("side") * half) != 0 for half in halves] + [F.sum("side") != 0]
+    differs = differences[0]
+    for difference in differences[1:]:
+        differs = differs | difference
+    digests = rows.groupBy("group").agg(F.count_if(F.col("side") == 1).alias("first"),
+                                        F.count_if(F.col("side") == -1).alias("second"), differs.alias("differs"))
+    found = digests.agg(F.sum("first"), F.sum("second"), F.collect_list(F.when(F.col("differs"), F.col("group")))).first()
+    n_first, n_second, groups = found[0] or 0, found[1] or 0, found[2]
+    if not groups:
+        return n_first, n_second, 0, 0
+    surplus = rows.where(F.col("group").isin(groups)).groupBy("h1", "h2").agg(F.sum("side").alias("n"))
+    only = surplus.agg(F.sum(F.greatest("n", F.lit(0))), F.sum(F.greatest(-F.col("n"), F.lit(0)))).first()
+    return n_first, n_second, only[0], only[1]
 
 
 def compare_copies(spark: SparkSession, first: Mapping[str, DataFrame],
                    second: Mapping[str, DataFrame]) -> DataFrame:
-    """Multiset comparison of two copies of each table, given as :func:`row_counts_by_hash`.
+    """Multiset comparison of two copies of each table.
 
     ``only_first`` counts rows of the first copy not matched in the second
     (a row repeated n times counts n times) and ``only_second`` the reverse.
+    Tables are compared as concurrent Spark jobs.
     """
-    parts = []
-    for name, a in first.items():
-        none = F.lit(0).cast("long")
-        counts = (a.select("h1", "h2", F.col("n").alias("_a"), none.alias("_b"))
-                  .unionByName(second[name].select("h1", "h2", none.alias("_a"), F.col("n").alias("_b"))))
-        # Group identical rows once; per group the unmatched copies are the
-        # difference of the two multiplicities.
-        per_row = counts.groupBy("h1", "h2").agg(F.sum("_a").alias("na"), F.sum("_b").alias("nb"))
-        parts.append(per_row.agg(
-            F.sum("na").alias("rows_first"), F.sum("nb").alias("rows_second"),
-            F.sum(F.greatest(F.col("na") - F.col("nb"), F.lit(0))).alias("only_first"),
-            F.sum(F.greatest(F.col("nb") - F.col("na"), F.lit(0))).alias("only_second"),
-        ).select(F.lit(name).alias("table"), *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                             for c in ("rows_first", "rows_second", "only_first",
-                                                       "only_second")]))
-    out = _union_all(parts)
-    return out.withColumn("ok", (F.col("only_first") == 0) & (F.col("only_second") == 0))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(lambda name: _compare_copy(first[name], second[name]), first))
+    report = [(name, *row, row[2] == row[3] == 0) for name, row in zip(first, counts, strict=True)]
+    return spark.createDataFrame(report, "table string, rows_first bigint, rows_second bigint, only_first bigint, "
+                                         "only_second bigint, ok boolean")
 
 
 def team_list(franchises: DataFrame, expected: int = 30) -> DataFrame:

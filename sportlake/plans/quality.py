@@ -85,9 +85,9 @@ def check_idempotent(spark: SparkSession, landing_dir: str) -> DataFrame:
     lake, serving = _whole_domain(spark, landing_dir, "check_idempotent")
     publish.publish_domain(lake, serving)
     # Frames read before the second publish stay on the first version of each table.
-    first = {t: checks.row_counts_by_hash(serving.read("raw_mlb", t)) for t in publish.MLB_TABLES}
+    first = {t: serving.read("raw_mlb", t) for t in publish.MLB_TABLES}
     publish.publish_domain(lake, serving)
-    second = {t: checks.row_counts_by_hash(serving.read("raw_mlb", t)) for t in publish.MLB_TABLES}
+    second = {t: serving.read("raw_mlb", t) for t in publish.MLB_TABLES}
     return checks.compare_copies(spark, first, second)
 
 

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sportlake.operators.checks import compare_copies, row_counts_by_hash, team_list
+from sportlake.operators.checks import compare_copies, team_list
 from sportlake.plans import quality
 from sportlake.plans.sql import reference_sql
 from tests.compare import assert_same, duck
@@ -50,5 +50,19 @@ def test_lost_lineage_and_a_short_team_list_are_caught(spark):
 def test_copies_differ_by_rows_and_by_places_of_nulls(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, 2)], "x int, y int")
     b = spark.createDataFrame([(1, None), (None, 1), (2, 2)], "x int, y int")
-    row = compare_copies(spark, {"t": row_counts_by_hash(a)}, {"t": row_counts_by_hash(b)}).first()
+    row = compare_copies(spark, {"t": a}, {"t": b}).first()
     assert (row.rows_first, row.rows_second, row.only_first, row.only_second, row.ok) == (3, 3, 1, 1, False)
+
+
+def test_planted_changes_between_copies_are_counted_exactly(spark):
+    a = spark.range(50_000).selectExpr("id % 20000 AS x", "cast(id % 7 AS string) AS y")
+    changed = a.where("x <> 11").union(spark.createDataFrame([(-1, "new")] * 5 + [(-2, None)], "x long, y string"))
+    found = {r.table: r for r in compare_copies(spark, {"same": a, "changed": a, "empty": a.limit(0)}, {
+        "same": a.repartition(5), "changed": changed, "empty": a.limit(0)}).collect()}
+    gone = a.where("x = 11").count()
+    assert tuple(found["same"]) == ("same", 50_000, 50_000, 0, 0, True)
+    assert tuple(found["changed"]) == ("changed", 50_000, 50_006 - gone, gone, 6, False)
+    assert tuple(found["empty"]) == ("empty", 0, 0, 0, 0, True)
+    # Two rows twice each: the same number of rows, and pairs that cancel out under exclusive or.
+    twice = [spark.createDataFrame([(i, "x")] * 2, "x long, y string") for i in (1, 2)]
+    assert compare_copies(spark, {"t": twice[0]}, {"t": twice[1]}).first()[3:5] == (2, 2)
