@@ -25,10 +25,16 @@ from sportlake.llm.scratch import Scratch
 from sportlake.llm.words import REMEMBERED_WORDS, slices, texts_of
 
 
+#: Words that one call of the tokenizer takes.
+WORDS_PER_CALL = 5_000
+
+
 class WordTokens(dict):
     """Token ids by white-space separated word, for tokenizers that never join across ASCII white space.
 
     The dictionary gives a word's number; its ids are a run in one flat array.
+    Words that a batch of texts brings in are numbered first and tokenised
+    together at its end, as one call for many words costs less.
     """
 
     def __init__(self, path: str, end: int) -> None:
@@ -36,30 +42,64 @@ class WordTokens(dict):
 
         super().__init__()
         self.tokenizer, self.end = Tokenizer.from_file(path), end
+        self.last = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
+        # In a vocabulary with word ends, these ids close a run of letters.
+        self.last[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._reset()
 
     def _reset(self) -> None:
         """Know only the end token, under a key that no word can have."""
         self.clear()
         self[b"\n"] = 0
+        self.new: list[bytes] = []
         self.ids, self.ends = array("I", [self.end]), array("q", [0, 1])
 
     def __missing__(self, word: bytes) -> int:
-        found = self._ids(word)
-        number = self[word] = len(self.ends) - 1
-        self.ids.extend(found)
-        self.ends.append(len(self.ids))
+        number = self[word] = len(self)
+        self.new.append(word)
         return number
 
-    def _ids(self, word: bytes) -> list[int] | array:
-        # A letters-only word and a full stop or comma after it are separate tokens, and share other words' ids.
-        if len(word) > 1 and word[-1:] in (b",", b".") and word[:-1].decode("utf-8", "replace").isalpha():
-            return self._known(word[:-1]) + self._known(word[-1:])
-        return self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-
-    def _known(self, word: bytes) -> array:
-        number = self[word]
-        return self.ids[self.ends[number]:self.ends[number + 1]]
+    def _each(self, words: list[str]) -> list[list[int]]:
+        return [self.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+
+    def _letters(self, words: list[str]) -> list[list[int]]:
+        """Ids of words of letters alone, told apart by their last tokens."""
+        ids = self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+        ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
+        # Every word has at least one such token; some hold more, for example where lower case adds a mark.
+        if len(ends) != len(words) or ends[-1] != len(ids):
+            return self._each(words)
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _learn(self) -> None:
+        """Tokenise the new words."""
+        first, joined, letters, others = len(self.ends) - 1, [], [], []
+        for word in self.new:
+            text = word.decode("utf-8", "replace")
+            if text.isalpha():
+                letters.append((self[word], text))
+            elif word[-1:] in (b",", b".") and text[:-1].lower().isalpha():
+                # The mark is a token of its own, so the word shares other words' ids; these may be new too.
+                # (A letter whose lower case ends in an accent of its own would draw the mark to it.)
+                joined.append((self[word], self[word[:-1]], self[word[-1:]]))
+            else:
+                others.append((self[word], text))
+        found: list = [None] * len(self.new)
+        for words, encode in ((letters, self._letters), (others, self._each)):
+            for start in range(0, len(words), WORDS_PER_CALL):
+                numbers, texts = zip(*words[start:start + WORDS_PER_CALL], strict=True)
+                for number, ids in zip(numbers, encode(texts), strict=True):
+                    found[number - first] = ids
+
+        def known(number: int) -> list[int]:
+            return found[number - first] if number >= first else self.ids[self.ends[number]:self.ends[number + 1]].tolist()
+
+        for number, word, mark in joined:
+            found[number - first] = known(word) + known(mark)
+        for ids in found:
+            self.ids.extend(ids)
+            self.ends.append(len(self.ids))
+        self.new = []
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, the end token after each text, and every text's number of ids."""
@@ -70,6 +110,7 @@ class WordTokens(dict):
             words = text.split()
             words.append(b"\n")
             numbers.append(np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words)))
+        self._learn()
         which = np.concatenate(numbers)
         ids, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)
         sizes = (ends[1:] - ends[:-1])[which]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
@@ -10,6 +11,7 @@ import pytest
 import tiktoken
 
 from sportlake.llm.byte_tokens import SPLIT, byte_tokens, decode_tokens, default_vocabulary, encode_and_decode, encode_texts
+from sportlake.llm.packing import WordTokens
 from sportlake.llm.periodic_runs import find_runs, lyndon_lengths, periodic_runs
 from sportlake.llm.spelling import spelling_variants
 
@@ -138,3 +140,15 @@ def test_spelling_variants_match_pairwise_comparison(spark):
 def test_spelling_variants_of_odd_and_empty_tables(odd_documents):
     assert spelling_variants(odd_documents).count() == 0
     assert spelling_variants(odd_documents.limit(0)).count() == 0
+
+
+def test_words_tokenised_together_equal_whole_texts():
+    words = WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    texts = ["İstanbul İ, naïve. ﬁne ǅ ª x² don't it's, ... ,. a, b. éa", "ñ̃  x\t日本語,  y ʼn 0 é.", "", " ", "new, new. New a, b",
+             " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(6000))]
+    # In two calls, so that the second meets words of the first.
+    for part in (texts[:3], texts[3:], texts):
+        ids, sizes = words.encode([text.encode() for text in part])
+        whole = [[*words.tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in part]
+        assert sizes.tolist() == [len(each) for each in whole]
+        assert ids.tolist() == [number for each in whole for number in each]
