@@ -10,6 +10,8 @@ keeps that pitcher's rows from gathering in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,10 +145,16 @@ def approx_release_speed_quantiles(dedup: DataFrame, accuracy: int = 10_000) ->
 
 
 def approx_distinct_batters(dedup: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct batters faced per pitcher-season (HyperLogLog++)."""
+    """Approximate distinct batters faced per pitcher-season (HyperLogLog sketches).
+
+    A sketch holds the few batters that it has seen and grows to its full size,
+    set by ``rsd``, the largest relative standard deviation, only with
+    thousands of them.  So memory and shuffle do not go by pitcher-seasons
+    times the full size, which is 16 KB at one percent.
+    """
     p = _with_season(dedup)
-    return p.groupBy("pitcher", "season").agg(
-        F.approx_count_distinct("batter", rsd).cast("double").alias("batters_estimate"))
+    sketch = F.hll_sketch_agg("batter", math.ceil(2 * math.log2(1.04 / rsd)))
+    return p.groupBy("pitcher", "season").agg(F.hll_sketch_estimate(sketch).cast("double").alias("batters_estimate"))
 
 
 def batting_splits_by_hand(dedup: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from sportlake.operators import pitching
 from sportlake.plans import baseball
 from sportlake.plans.sql import reference_sql
 from tests.compare import assert_same, duck
@@ -59,6 +60,13 @@ def test_distinct_batters_within_five_percent(spark, request, landing):
         assert abs(got[(pitcher, int(season))] - n) <= 0.05 * n
 
 
+def test_distinct_batters_are_held_one_by_one_while_they_are_few(spark):
+    # Made-up pitches: twenty pitchers with 500 batters each. A sketch of full size would be off by some.
+    faced = spark.range(10_000).selectExpr("id % 20 AS pitcher", "id AS batter", "'2024-05-01' AS game_date")
+    found = pitching.approx_distinct_batters(faced.union(faced)).collect()
+    assert sorted((r.pitcher, r.batters_estimate) for r in found) == [(i, 500.0) for i in range(20)]
+
+
 @pytest.mark.parametrize("landing", ["sf01", "odd"])
 def test_quarantine_matches_reference_sql(spark, request, landing):
     root = request.getfixturevalue(landing)
