@@ -95,3 +95,17 @@ def test_heavily_repeated_row_is_quarantined_in_chunks(spark, monkeypatch):
     assert sorted(r.game_pk for r in clean.collect()) == [1, 2]
     got = sorted((r.game_pk, r.reason) for r in bad.collect())
     assert got == [(1, "duplicate")] * 9 + [(2, "duplicate"), (3, "bad_game_date")]
+
+
+def test_only_repeated_rows_are_grouped(spark):
+    from sportlake.operators.staging import quarantine_pitches
+
+    # Pitch rows made up for the test; NaN equals NaN, and zero equals minus zero.
+    rows = [("2024-05-01", 90.0, float(i), i) for i in range(1000)]
+    rows += [("2024-05-01", None, float("nan"), 5000)] * 2 + [("2024-05-01", 91.0, 0.0, 5001), ("2024-05-01", 91.0, -0.0, 5001)]
+    cols = "game_date string, release_speed double, plate_x double, game_pk bigint"
+    clean, bad, counted = quarantine_pitches(spark.createDataFrame(rows, cols))
+    assert sorted(r.game_pk for r in clean.collect()) == [*range(1000), 5000, 5001]
+    assert sorted((r.game_pk, r.reason) for r in bad.collect()) == [(5000, "duplicate"), (5001, "duplicate")]
+    assert 2 <= counted.count() < 10
+    counted.unpersist()
