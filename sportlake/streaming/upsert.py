@@ -1,7 +1,7 @@
 """Keyed "first under an order wins" upserts into a table, for streaming micro-batches.
 
-The batch is reduced to one row per key, the current rows of the parts it
-touches are added, and the winning row per key is kept.  The result becomes a
+The batch is read once and reduced to one row per key, the current rows of the
+parts it touches are added, and the winning row per key is kept.  The result becomes a
 new version of these parts in one step (see :mod:`sportlake.sinks.versions`),
 so a write that fails loses nothing, and a batch replayed after a failure gives
 the same table.  Keys are compared with null-safe equality.
@@ -43,22 +43,29 @@ def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Seque
     ``partition_by`` names a column that the table's folders go by above the parts.
     """
     keys, table = list(keys), VersionedTable(batch.sparkSession, path)
-    newest, current = latest_per_key(batch, keys, list(order)), table.read()
-    part = part_of(part_by, keys) if part_by else F.pmod(F.xxhash64(keys[0]), F.lit(KEY_PARTS)).cast("string")
-    # One name per touched part: bounded by the days that a batch reaches, or by the number of parts.
-    reached = newest.select(part.alias("part"))
-    if part_by and current is not None:
-        held = current
-        if prune_column is not None:
-            low, high = newest.agg(F.min(prune_column), F.max(prune_column)).first()
-            held = held.where(F.col(prune_column).between(low, high) | F.col(prune_column).isNull())
-        same = [F.col(f"_new.{k}").eqNullSafe(F.col(f"_old.{k}")) for k in keys]
-        holding = held.select(*keys, part.alias("part")).alias("_old").join(
-            newest.select(*keys).alias("_new"), same, "left_semi")
-        reached = reached.union(holding.select("part"))
-    touched = [row.part for row in reached.distinct().collect()]
-    before = table.read(touched) if touched else None
-    # A partition column's type is read from the folders' names, and null alone has none.
-    typed = [F.col(field.name).cast(field.dataType) for field in batch.schema]
-    rows = newest if before is None else before.select(*typed).unionByName(newest)
-    table.replace(latest_per_key(rows, keys, list(order)).withColumn("part", part), touched, "part", partition_by)
+    # Dealt by key before anything is sorted: a batch of few files would keep few tasks busy.
+    newest = latest_per_key(batch.repartition(*keys), keys, list(order)).persist()
+    try:
+        current = table.read()
+        part = part_of(part_by, keys) if part_by else F.pmod(F.xxhash64(keys[0]), F.lit(KEY_PARTS)).cast("string")
+        # One name per touched part: bounded by the days that a batch reaches, or by the number of parts.
+        reached = newest.select(part.alias("part"))
+        if part_by and current is not None:
+            held = current
+            if prune_column is not None:
+                low, high = newest.agg(F.min(prune_column), F.max(prune_column)).first()
+                held = held.where(F.col(prune_column).between(low, high) | F.col(prune_column).isNull())
+            same = [F.col(f"_new.{k}").eqNullSafe(F.col(f"_old.{k}")) for k in keys]
+            holding = held.select(*keys, part.alias("part")).alias("_old").join(
+                newest.select(*keys).alias("_new"), same, "left_semi")
+            reached = reached.union(holding.select("part"))
+        touched = [row.part for row in reached.distinct().collect()]
+        before = table.read(touched) if touched else None
+        # A partition column's type is read from the folders' names, and null alone has none.
+        typed = [F.col(field.name).cast(field.dataType) for field in batch.schema]
+        rows = newest
+        if before is not None:
+            rows = latest_per_key(before.select(*typed).unionByName(newest), keys, list(order))
+        table.replace(rows.withColumn("part", part), touched, "part", partition_by)
+    finally:
+        newest.unpersist()

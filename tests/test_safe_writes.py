@@ -52,6 +52,21 @@ def test_moved_key_leaves_one_row_and_other_parts_alone(spark, scratch):
     assert table.parts()["2024-05-02"] == before["2024-05-02"] and set(table.parts()) == {"2024-05-01", "2024-05-02"}
 
 
+def test_merge_reads_its_batch_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for at in (1, 2):
+        batch = spark.createDataFrame([(1, date(2024, 5, at), 3, at), (2, None, 4, at)], GAME).mapInArrow(count, GAME)
+        upsert_latest(batch, f"{scratch}/games", ["game_id"], newest(), part_by="day", prune_column="game_id")
+    assert read.value == 4
+    assert [row[3] for row in rows_of(spark, f"{scratch}/games")] == [2, 2]
+
+
 def test_daily_counts_do_not_depend_on_batches(spark, scratch):
     path, noon = f"{scratch}/landings", datetime(2024, 5, 6, 12)
     schema = "game_pk long, at_bat_number int, pitch_number int, game_date string, home_team string, landed_at timestamp_ntz"
