@@ -45,18 +45,25 @@ def merge_landings_batch(batch: DataFrame, table_path: str, epoch: int) -> None:
     Rows without a readable game date are left out.  A batch that is repeated
     after a failure replaces what it gave out before.
     """
-    landed = batch.select(*PITCH_KEY, parse_ymd("game_date").alias("game_day"), "home_team", "landed_at")
+    landed = batch.select(*PITCH_KEY, parse_ymd("game_date").alias("game_day"), "home_team", "landed_at").persist()
+    try:
+        _merge_landings(landed, table_path, epoch)
+    finally:
+        landed.unpersist()
+
+
+def _merge_landings(landed: DataFrame, table_path: str, epoch: int) -> None:
     upsert_latest(landed.where("game_day is not null"), table_path, PITCH_KEY,
                   [F.col("landed_at").asc_nulls_last(), F.col("game_day"), F.col("home_team")],
                   part_by="game_day", prune_column="game_pk")
-    spark, table = batch.sparkSession, VersionedTable(batch.sparkSession, table_path)
+    spark, table = landed.sparkSession, VersionedTable(landed.sparkSession, table_path)
     closing = F.date_add("game_day", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
     late = landed.where(F.col("landed_at").cast("timestamp_ntz") >= closing).select(F.col("game_day").cast("string"))
     # One row per game day that the batch reaches too late.
     late_days = [row.game_day for row in late.distinct().collect()]
     _give_out(_timed(spark, table.read(late_days)).where("not on_time").drop("on_time", "closes_at"),
               late_table(table_path), epoch, PITCH_KEY)
-    now = batch.agg(F.max("landed_at")).first()[0]
+    now = landed.agg(F.max("landed_at")).first()[0]
     if now is not None:
         # Days close in order, so those after the last one given out are new.
         given = _given(spark, closed_table(table_path), epoch)
