@@ -156,6 +156,17 @@ def test_passage_is_found_whole_though_its_parts_came_first_elsewhere(spark):
     assert covered == set(range(40, 98))
 
 
+def test_changed_passage_is_found_though_its_parts_came_first_and_last_elsewhere(spark):
+    passage = prose(55, 58)
+    changed = [f"new{i}" if i % 10 == 7 else word for i, word in enumerate(passage)]
+    shared = [passage[:29], passage[29:], changed, passage[:29], passage[29:], passage]
+    rows = [(i, " ".join([*prose(500 + i, 40), *words, *prose(600 + i, 40)])) for i, words in enumerate(shared)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.first_doc_id) for r in found] == [(5, 2)]
+    # The words before the first change and after the last are too few to be sure of a seed.
+    assert 40 <= found[0].start == found[0].first_start <= 48 and 87 <= found[0].end <= 98
+
+
 def test_passage_in_very_many_documents_is_found_in_each(spark):
     passage = " ".join(prose(52, 60))
     rows = [(i, passage) for i in range(3000)]
